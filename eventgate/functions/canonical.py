@@ -2,7 +2,8 @@
 
 Compact JSON with no white space and non-ASCII left unescaped, keys in sorted
 order (``eventId, eventType, eventVersion, holderRef, occurredAt, payload,
-resourceId``). The payload holds only its type's contract fields, also sorted,
+resourceId``), before the escape fix of
+:func:`eventgate.functions.text.lower_control_escapes`. The payload holds only its type's contract fields, also sorted,
 with nulls left out; one struct with the union of all payload fields, in
 sorted order, therefore serves all five event types. Two publications carry
 the same event exactly when their canonical texts are equal.
@@ -13,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventgate.functions.text import lower_control_escapes
-
 _JSON_OPTIONS = {"ignoreNullFields": "true"}
 
 
@@ -50,4 +49,4 @@ def canonical_json(
         payload.alias("payload"),
         resource_id.alias("resourceId"),
     )
-    return lower_control_escapes(F.to_json(document, _JSON_OPTIONS))
+    return F.to_json(document, _JSON_OPTIONS)

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from eventgate import contract as C
 from eventgate.functions import json as J
 from eventgate.functions.canonical import canonical_json
+from eventgate.functions.text import lower_control_escapes
 from eventgate.functions.instants import parse_instant
 from eventgate.functions.text import is_blank
 from eventgate.functions.uuids import canonical_uuid
+from eventgate.plans.steps import evaluated
 
 _ENVELOPE_PATHS = {
     "eventId": "$.eventId",
@@ -183,7 +185,7 @@ def _rules(df: DataFrame) -> DataFrame:
 def _payload_reason(event_type: Column, not_rejected: Column) -> Column:
     """First failing payload rule (28-46) for the row's event type, else NULL."""
     hold_missing = _missing("holdId") | (_t("holdId") == "VOID")
-    units = _units_reason()
+    units = units_reason()
     return (
         F.when(not_rejected & hold_missing, F.lit("missing_holdId"))
         .when(not_rejected & ~J.is_string(_t("holdId")), F.lit("invalid_holdId_type"))
@@ -200,7 +202,7 @@ def _payload_reason(event_type: Column, not_rejected: Column) -> Column:
     )
 
 
-def _units_reason() -> Column:
+def units_reason() -> Column:
     """First failing unit-count rule (40-46) of a rejection, else NULL."""
     req_kind, req = F.col("_k_requestedUnits"), F.col("_i_requestedUnits")
     avail_kind, avail = F.col("_k_availableUnits"), F.col("_i_availableUnits")
@@ -221,7 +223,7 @@ def checked_publications(raw: DataFrame) -> DataFrame:
     The building block of all check jobs; callers select what they need and
     Catalyst prunes the rest.
     """
-    return _rules(_field_values(parsed_publications(raw)))
+    return evaluated(_rules(_field_values(parsed_publications(raw))))
 
 
 def _typed_columns(event_type: Column) -> list[tuple[str, Column]]:
@@ -272,11 +274,15 @@ def strict_validate(raw: DataFrame) -> DataFrame:
     Output: the six raw columns, the 13 typed columns (all NULL for an invalid
     row), ``valid`` and ``validation_error``.
     """
-    checked = checked_publications(raw)
+    checked = _rules(_field_values(parsed_publications(raw)))
     valid = F.col("validation_error").isNull()
-    return checked.select(
+    typed = checked.select(
         *[F.col(c) for c in C.RAW_COLUMNS],
         *[F.when(valid, column).alias(name) for name, column in _typed_columns(_s("eventType"))],
         valid.alias("valid"),
         F.col("validation_error"),
     )
+    # Spark's JSON writer escapes a few control characters with upper-case hex;
+    # the canonical form uses lower case. Fixed in its own step so the JSON is
+    # written once.
+    return evaluated(typed.withColumn("canonical_json", lower_control_escapes(F.col("canonical_json"))))
