@@ -14,6 +14,12 @@ A valid instant gives the timestamp truncated to microseconds, the remaining
 whole seconds, six digits when exact at microseconds and nine otherwise.
 Dates are parsed with an explicit zone, so results do not depend on the
 session time zone.
+
+Cost: one anchored regex decides the shape; prefix, fraction and zone are then
+cut by position. The zone-less test runs only for text of the wrong shape.
+The work comes in two steps meant for two consecutive projections:
+:func:`instant_parts` (shape test, pieces and date parse, once per row) and
+:func:`instant_from_parts` (everything else, from those columns).
 """
 
 from __future__ import annotations
@@ -24,7 +30,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_ZONED = rf"\A({_DATE_TIME})(?:\.([0-9]{{1,9}}))?(Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
+_ZONED = rf"\A{_DATE_TIME}(?:\.[0-9]{{1,9}})?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
 _ZONELESS = rf"\A{_DATE_TIME}(?:\.[0-9]{{1,9}})?\z"
 _UTC_ZONES = ("Z", "+00:00", "-00:00")
 _PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
@@ -40,19 +46,35 @@ class Instant:
     canonical: Column
 
 
-def parse_instant(text: Column, is_string: Column, reason_stem: str) -> Instant:
-    """Validate ``text`` (the field's string value) and build its parts.
+def instant_parts(text: Column) -> Column:
+    """Struct of shape test, prefix, fraction digits, zone and whole-second instant."""
+    zoned = text.rlike(_ZONED)
+    zone_length = F.when(text.endswith("Z"), F.lit(1)).otherwise(F.lit(6))
+    length = F.length(text)
+    fraction_length = length - zone_length - F.lit(20)
+    prefix = F.substring(text, 1, 19)
+    return F.struct(
+        zoned.alias("zoned"),
+        F.when(zoned, prefix).alias("prefix"),
+        F.when(zoned & (fraction_length > 0), text.substr(F.lit(21), fraction_length))
+        .when(zoned, F.lit(""))
+        .alias("fraction"),
+        F.when(zoned, text.substr(length - zone_length + F.lit(1), zone_length)).alias("zone"),
+        F.when(zoned, F.try_to_timestamp(F.concat(prefix, F.lit("Z")), F.lit(_PARSE_FORMAT))).alias("seconds"),
+    )
+
+
+def instant_from_parts(text: Column, parts: Column, is_string: Column, reason_stem: str) -> Instant:
+    """Reason, timestamp, nanoseconds and canonical text from the staged ``parts``.
 
     ``is_string`` tells whether the JSON value was a string; ``reason_stem`` is
     the snake-case field name used in reasons, such as ``occurred_at``.
     """
-    zoned = text.rlike(_ZONED)
-    prefix = F.regexp_extract(text, _ZONED, 1)
-    fraction = F.regexp_extract(text, _ZONED, 2)
-    zone = F.regexp_extract(text, _ZONED, 3)
-    seconds = F.try_to_timestamp(F.concat(prefix, F.lit("Z")), F.lit(_PARSE_FORMAT))
-    offset_hours = F.substring(zone, 2, 2).cast("int")
-    offset_minutes = F.substring(zone, 5, 2).cast("int")
+    zoned, prefix, fraction, zone, seconds = (
+        parts["zoned"], parts["prefix"], parts["fraction"], parts["zone"], parts["seconds"]
+    )
+    offset_hours = F.substring(zone, 2, 2).try_cast("int")
+    offset_minutes = F.substring(zone, 5, 2).try_cast("int")
     possible = (
         seconds.isNotNull()
         & ~prefix.startswith("0000")
@@ -60,7 +82,7 @@ def parse_instant(text: Column, is_string: Column, reason_stem: str) -> Instant:
     )
     reason = (
         F.when(~is_string, F.lit(f"invalid_{reason_stem}_type"))
-        .when(text.rlike(_ZONELESS), F.lit(f"{reason_stem}_not_utc"))
+        .when(~zoned & text.rlike(_ZONELESS), F.lit(f"{reason_stem}_not_utc"))
         .when(~zoned | ~possible, F.lit(f"invalid_{reason_stem}"))
         .when(~zone.isin(*_UTC_ZONES), F.lit(f"{reason_stem}_not_utc"))
     )
@@ -76,9 +98,9 @@ def parse_instant(text: Column, is_string: Column, reason_stem: str) -> Instant:
         F.lit("Z"),
     )
     ok = reason.isNull()
-    return Instant(
-        reason=reason,
-        ts=F.when(ok, ts),
-        nanos=F.when(ok, nanos),
-        canonical=F.when(ok, canonical),
-    )
+    return Instant(reason=reason, ts=F.when(ok, ts), nanos=F.when(ok, nanos), canonical=F.when(ok, canonical))
+
+
+def parse_instant(text: Column, is_string: Column, reason_stem: str) -> Instant:
+    """Both steps in one expression, for small inputs where staging does not matter."""
+    return instant_from_parts(text, instant_parts(text), is_string, reason_stem)

@@ -2,9 +2,11 @@
 
 Spark's ``try_parse_json`` rejects ``NaN``, single quotes and trailing commas,
 but ignores text after the first document. Wrapping the value as
-``[<value>,"<md5 of value>"]`` and requiring the second element to be that
+``[<value>,"<hash of value>"]`` and requiring the second element to be that
 hash makes any trailing text fail, so a value passes exactly when it is one
-strict JSON document with optional surrounding JSON white space. With
+strict JSON document with optional surrounding JSON white space. The parsed
+document stays inside the wrapper; :func:`field` reads paths from element 0
+without copying the document out. With
 ``spark.sql.variant.allowDuplicateKeys`` on (see ``eventgate.session``) the last
 of several equal keys wins.
 
@@ -28,11 +30,11 @@ _OBJECT_START = r"\A[ \t\n\r]*\{"
 
 
 def parse_strict(value: Column) -> Column:
-    """Variant of ``value`` when it is exactly one strict JSON document, else NULL."""
-    digest = F.md5(value)
+    """The wrapped variant when ``value`` is exactly one strict JSON document, else NULL."""
+    digest = F.xxhash64(value).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
     intact = F.try_variant_get(wrapped, "$[1]", "string") == digest
-    return F.when(intact, F.variant_get(wrapped, "$[0]", "variant"))
+    return F.when(intact, wrapped)
 
 
 def is_object_text(value: Column) -> Column:
@@ -41,8 +43,8 @@ def is_object_text(value: Column) -> Column:
 
 
 def field(doc: Column, path: str) -> Column:
-    """The variant at ``path``; SQL NULL when the key is absent."""
-    return F.variant_get(doc, path, "variant")
+    """The variant at ``path`` (``$.a.b``) of a :func:`parse_strict` document; NULL when absent."""
+    return F.variant_get(doc, "$[0]" + path[1:], "variant")
 
 
 def json_type(v: Column) -> Column:

@@ -36,6 +36,6 @@ def lower_control_escapes(json_text: Column) -> Column:
     fixed = json_text
     for code in _UPPER_HEX_CONTROLS:
         fixed = F.regexp_replace(
-            fixed, rf"(?<!\\)((?:\\\\)*)\\u{code}", rf"$1\\\\u{code.lower()}"
+            fixed, rf"(?<!\\)((?:\\\\)*)\\u{code}", rf"$1\\u{code.lower()}"
         )
     return F.when(json_text.contains("\\u00"), fixed).otherwise(json_text)

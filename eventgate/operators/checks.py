@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventgate import contract as C
 from eventgate.functions import json as J
-from eventgate.functions.instants import parse_instant
+from eventgate.functions.instants import instant_from_parts
 from eventgate.functions.text import is_blank
 from eventgate.operators.strict import checked_publications, parsed_publications, strict_validate, units_reason
 
@@ -103,7 +103,7 @@ def utc_instant_normalize(raw: DataFrame) -> DataFrame:
     checked = checked_publications(raw).filter(_is_json_object())
     entries = []
     for name, stem in _INSTANT_FIELDS:
-        instant = parse_instant(_s(name), J.is_string(_t(name)), stem)
+        instant = instant_from_parts(_s(name), F.col(f"_ip_{name}"), J.is_string(_t(name)), stem)
         entries.append(
             F.struct(
                 F.lit(name).alias("field"),

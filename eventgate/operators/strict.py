@@ -21,10 +21,10 @@ from eventgate import contract as C
 from eventgate.functions import json as J
 from eventgate.functions.canonical import canonical_json
 from eventgate.functions.text import lower_control_escapes
-from eventgate.functions.instants import parse_instant
+from eventgate.functions.instants import instant_from_parts, instant_parts
 from eventgate.functions.text import is_blank
 from eventgate.functions.uuids import canonical_uuid
-from eventgate.plans.steps import evaluated
+from eventgate.plans.steps import evaluated, spread
 
 _ENVELOPE_PATHS = {
     "eventId": "$.eventId",
@@ -65,7 +65,7 @@ def parsed_publications(raw: DataFrame) -> DataFrame:
     repeated.
     """
     raw_cols = [F.col(c) for c in C.RAW_COLUMNS]
-    stage1 = raw.select(*raw_cols, J.parse_strict(F.col("value")).alias("_doc"))
+    stage1 = spread(raw).select(*raw_cols, J.parse_strict(F.col("value")).alias("_doc"))
     is_object = F.col("_doc").isNotNull() & J.is_object_text(F.col("value"))
     json_reason = (
         F.when(F.col("value").isNull(), F.lit("invalid_raw_value_type"))
@@ -112,22 +112,37 @@ def _not_string(name: str) -> Column:
     return ~J.is_string(_t(name))
 
 
-def _instant(name: str, stem: str):
-    return parse_instant(_s(name), J.is_string(_t(name)), stem)
+_UUID_FIELDS = ("eventId", "resourceId", "holdId")
+_INSTANT_STEMS = {
+    "occurredAt": "occurred_at",
+    "expiresAt": "expires_at",
+    "scheduledExpiresAt": "scheduled_expires_at",
+}
+
+
+def _normalised(df: DataFrame) -> DataFrame:
+    """Stage 4: canonical ids and the pieces of each instant, once per row.
+
+    The rule chain only reads the resulting columns, so no regex or date parse
+    is repeated inside its branches.
+    """
+    ids = [canonical_uuid(_s(n)).alias(f"_u_{n}") for n in _UUID_FIELDS]
+    parts = [instant_parts(_s(n)).alias(f"_ip_{n}") for n in _INSTANT_STEMS]
+    return df.select("*", *ids, canonical_uuid(F.col("key")).alias("_u_key"), *parts)
+
+
+def _instant(name: str):
+    return instant_from_parts(_s(name), F.col(f"_ip_{name}"), J.is_string(_t(name)), _INSTANT_STEMS[name])
 
 
 def _rules(df: DataFrame) -> DataFrame:
-    """Stage 4: normalised ids and instants, each rule's reason, and the first failure."""
+    """Stage 5: instants, each rule's reason, and the first failure."""
     event_type = _s("eventType")
-    occurred = _instant("occurredAt", "occurred_at")
-    expires = _instant("expiresAt", "expires_at")
-    scheduled = _instant("scheduledExpiresAt", "scheduled_expires_at")
-    staged = df.select(
+    occurred = _instant("occurredAt")
+    expires = _instant("expiresAt")
+    scheduled = _instant("scheduledExpiresAt")
+    staged = _normalised(df).select(
         "*",
-        canonical_uuid(_s("eventId")).alias("_u_eventId"),
-        canonical_uuid(_s("resourceId")).alias("_u_resourceId"),
-        canonical_uuid(_s("holdId")).alias("_u_holdId"),
-        canonical_uuid(F.col("key")).alias("_u_key"),
         occurred.reason.alias("_r_occurredAt"),
         occurred.ts.alias("_ts_occurredAt"),
         occurred.nanos.alias("_ns_occurredAt"),

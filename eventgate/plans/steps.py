@@ -19,3 +19,19 @@ from pyspark.sql import functions as F
 def evaluated(df: DataFrame) -> DataFrame:
     """``df`` with the same columns, computed once before any later filter on them."""
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch over the session's cores before CPU-bound per-row work.
+
+    Validation costs far more per row than reading. A large table arrives in
+    many input splits and is left as it is; a batch that arrives in fewer
+    splits than there are cores (one small file, one micro-batch) is
+    round-robined so every core takes a share. Streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -34,11 +34,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "eventgate") -> SparkSession:
-    """A session for local runs and tests; clusters pass their own builder settings."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "eventgate",
+    driver_memory: str = "8g",
+) -> SparkSession:
+    """A session for local runs and tests; clusters pass their own builder settings.
+
+    In local mode the driver JVM runs every task, so its heap is the memory of
+    the whole cluster; the JVM default of 1 GB makes eight tasks spend their
+    time in garbage collection.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
