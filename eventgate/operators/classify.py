@@ -12,12 +12,13 @@ Each publication gets one of four dispositions:
   winning content (reason ``conflicting_event_id``).
 
 Plan shape. Winners come from a grouped ``min`` over an ordering struct, so
-hot ids are pre-aggregated on the map side before the shuffle. Valid rows are
-then joined to the winners and to history on ``eventId``; both joins share
-one hash partitioning of the valid rows, and adaptive execution splits a hot
-id's partition (the other sides hold one row per id). Invalid rows never
-leave their input split. De-duplication by coordinates happens on narrow
-output columns, where it is cheap and evenly spread.
+hot ids are pre-aggregated on the map side before the shuffle. All rows are
+then joined to the winners and to history on a routing key (the id, or a
+never-matching coordinate key for invalid rows); both joins share one hash
+partitioning of the rows, and adaptive execution splits a hot id's
+partition (the other sides hold one row per id). De-duplication by
+coordinates happens on narrow output columns, where it is cheap and evenly
+spread.
 """
 
 from __future__ import annotations
@@ -80,54 +81,57 @@ def classify(validated: DataFrame, history: DataFrame | None) -> DataFrame:
     ``validated`` is the output of :func:`eventgate.operators.strict.strict_validate`;
     ``history`` holds at least ``eventId`` and ``canonical_json`` (or is None for
     no history). Output: the validated columns plus :data:`CLASSIFIED_EXTRA`.
+
+    All rows go through one shuffle on a routing key: the canonical id for a
+    valid row, and for an invalid row (which has no id) a key made from its
+    coordinates that matches nothing. Invalid rows are therefore spread
+    evenly instead of meeting on one NULL key, and the validated input is
+    read by two branches only (the winners and the rows themselves).
     """
-    valid = validated.filter(F.col("valid"))
-    invalid = validated.filter(~F.col("valid"))
-    winners = first_publications(valid)
-    joined = valid.join(winners, valid["eventId"] == winners["_w_eventId"], "inner").drop("_w_eventId")
+    routed = validated.withColumn(
+        "_route",
+        F.coalesce(
+            F.col("eventId"),
+            F.concat(F.lit("~"), coordinate_key(F.col("topic"), F.col("partition"), F.col("offset"))),
+        ),
+    )
+    winners = first_publications(validated.filter(F.col("valid")))
+    joined = routed.join(winners, routed["_route"] == winners["_w_eventId"], "left")
     if history is not None:
         stored = history_ids(history)
-        joined = joined.join(stored, joined["eventId"] == stored["_h_eventId"], "left").drop("_h_eventId")
+        joined = joined.join(stored, joined["_route"] == stored["_h_eventId"], "left")
     else:
         joined = joined.withColumn("_stored_json", F.lit(None).cast("string"))
 
-    in_history = F.col("_stored_json").isNotNull()
+    valid = F.col("valid")
+    in_history = valid & F.col("_stored_json").isNotNull()
     is_winner = (
         (F.col("topic") == F.col("winner_topic"))
         & (F.col("partition") == F.col("winner_partition"))
         & (F.col("offset") == F.col("winner_offset"))
     )
-    reference = F.when(in_history, F.col("_stored_json")).otherwise(F.col("_winner_json"))
     disposition = (
-        F.when(in_history & (F.col("canonical_json") == F.col("_stored_json")), F.lit(C.REPEAT))
+        F.when(~valid, F.lit(C.INVALID))
+        .when(in_history & (F.col("canonical_json") == F.col("_stored_json")), F.lit(C.REPEAT))
         .when(in_history, F.lit(C.CONFLICT))
         .when(is_winner, F.lit(C.ACCEPTED))
         .when(F.col("canonical_json") == F.col("_winner_json"), F.lit(C.REPEAT))
         .otherwise(F.lit(C.CONFLICT))
     )
-    classified_valid = joined.select(
+    staged = joined.select("*", disposition.alias("disposition"))
+    is_valid_row = F.col("disposition") != C.INVALID
+    return staged.select(
         *validated.columns,
-        disposition.alias("disposition"),
-        F.when(disposition == C.CONFLICT, F.lit(C.CONFLICT_REASON)).alias("quarantine_reason"),
-        F.when(in_history, F.lit("history")).otherwise(F.lit("batch")).alias("against"),
-        reference.alias("reference_json"),
-        "winner_topic",
-        "winner_partition",
-        "winner_offset",
-        "winner_timestamp",
-    )
-    classified_invalid = invalid.select(
-        *validated.columns,
-        F.lit(C.INVALID).alias("disposition"),
-        F.col("validation_error").alias("quarantine_reason"),
-        F.lit(None).cast("string").alias("against"),
-        F.lit(None).cast("string").alias("reference_json"),
-        F.lit(None).cast("string").alias("winner_topic"),
-        F.lit(None).cast("int").alias("winner_partition"),
-        F.lit(None).cast("long").alias("winner_offset"),
-        F.lit(None).cast("timestamp").alias("winner_timestamp"),
+        "disposition",
+        F.when(~is_valid_row, F.col("validation_error"))
+        .when(F.col("disposition") == C.CONFLICT, F.lit(C.CONFLICT_REASON))
+        .alias("quarantine_reason"),
+        F.when(is_valid_row & F.col("_stored_json").isNotNull(), F.lit("history"))
+        .when(is_valid_row, F.lit("batch"))
+        .alias("against"),
+        F.when(is_valid_row, F.coalesce(F.col("_stored_json"), F.col("_winner_json"))).alias("reference_json"),
+        *[F.when(is_valid_row, F.col(c)).alias(c) for c in ("winner_topic", "winner_partition", "winner_offset", "winner_timestamp")],
     )
-    return classified_valid.unionByName(classified_invalid)
 
 
 def accepted_rows(valid: DataFrame) -> DataFrame:

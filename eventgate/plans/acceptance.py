@@ -1,11 +1,14 @@
 """The durable acceptance batch: validate, classify, insert accepted rows, then quarantine rows.
 
-``process_batch`` is safe to repeat. It classifies the batch once against the
-accepted table as it is now, stages the two outputs in one job under the
-shared checkpoint location (cutting the lineage, so both writes see the same
-classification even though the first write changes the history the plan was
-built on), and then inserts with insert-only merges keyed by ``eventId`` and
-by ``quarantine_key``. If a run fails between the two writes, a retry finds
+``process_batch`` is safe to repeat. It validates the batch once and stages the
+result under the shared checkpoint location; classification and the history
+lookup then read that staged table (only the columns each step needs). The
+history is pruned to the batch's event ids with a broadcast semi-join when the
+number of ids is under a checked limit, and joined in full otherwise. The two
+outputs are staged in one job (cutting the lineage, so both writes see the
+same classification even though the first write changes the history the
+plan was built on), and inserted with insert-only merges keyed by ``eventId``
+and by ``quarantine_key``. If a run fails between the two writes, a retry finds
 the accepted rows in history: their in-batch conflicts become history
 conflicts with the same key and reason, and nothing else changes. A retry
 after both writes adds nothing.
@@ -26,6 +29,9 @@ from eventgate.session import scratch_dir
 from eventgate.sources.tables import history_scan, insert_only_merge, remove_tree
 
 _KIND = "_output"
+# Largest number of batch event ids broadcast to prune the history before the join
+# (about 40 bytes each); above it the full history takes part in a shuffle join.
+HISTORY_PRUNE_MAX_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +46,25 @@ def classify_batch(batch: DataFrame, history: DataFrame | None) -> tuple[DataFra
     return newly_accepted(classified), new_quarantine(classified)
 
 
+def batch_history(history: DataFrame, validated: DataFrame, max_ids: int = HISTORY_PRUNE_MAX_IDS) -> DataFrame:
+    """The part of ``history`` that can matter for this batch.
+
+    The batch's distinct valid ids are counted first; only when they fit under
+    ``max_ids`` are they broadcast to filter the history on the map side, so
+    the history is never shuffled in full for a small batch and the broadcast
+    never grows with the data.
+    """
+    ids = validated.filter(F.col("valid")).select("eventId").distinct()
+    if ids.count() > max_ids:
+        return history
+    return history.join(F.broadcast(ids), "eventId", "left_semi")
+
+
+def _stage_table(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _stage(spark: SparkSession, accepted: DataFrame, quarantine: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write both outputs in one job (classification runs once) and read them back."""
     tagged = accepted.withColumn(_KIND, F.lit("accepted")).unionByName(
@@ -66,11 +91,14 @@ def process_batch(
     convergence).
     """
     spark = batch.sparkSession
-    history = history_scan(spark, accepted_path)
-    accepted, quarantine = classify_batch(batch, history)
     folder = scratch_dir(spark, "acceptance-batch")
     try:
-        staged_accepted, staged_quarantine = _stage(spark, accepted, quarantine, folder)
+        validated = _stage_table(strict_validate(batch), f"{folder}/validated")
+        history = batch_history(history_scan(spark, accepted_path), validated)
+        classified = classify(validated, history)
+        staged_accepted, staged_quarantine = _stage(
+            spark, newly_accepted(classified), new_quarantine(classified), f"{folder}/outputs"
+        )
         accepted_written = insert_only_merge(staged_accepted, accepted_path, ["eventId"], C.ACCEPTED_COLUMNS)
         if after_accepted_write is not None:
             after_accepted_write()

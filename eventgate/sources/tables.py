@@ -12,11 +12,18 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventgate import contract as C
 
 _NO_TABLE_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+# Largest number of source keys broadcast to prune the target's keys before the
+# anti-join; above it the target's keys take part in a shuffle join.
+MERGE_PRUNE_MAX_KEYS = 2_000_000
+
+# What the history scan returns, as SQL over a view named accepted_events.
+ACCEPTED_HISTORY_SQL = "SELECT eventId, canonical_json FROM accepted_events"
 
 
 def _no_table(error: AnalysisException) -> bool:
@@ -65,14 +72,23 @@ def insert_only_merge(source: DataFrame, path: str, keys: Sequence[str], columns
     An empty source writes nothing and creates no table. Returns whether
     anything was written. The anti-join is evaluated inside the write job, so
     ``source`` must be stable (a staged table, not a lazily re-read one).
+    When the source is small (counted, under ``MERGE_PRUNE_MAX_KEYS``), its
+    keys are broadcast to prune the target's keys on the map side, so a large
+    target is not shuffled for a small insert.
     """
     spark = source.sparkSession
     rows = source.select(*columns)
+    source_rows = rows.count()
+    if source_rows == 0:
+        return False
     target = read_table(spark, path, StructType([rows.schema[c] for c in columns]))
     if target is not None:
-        rows = rows.join(target.select(*keys), list(keys), "left_anti").select(*columns)
-    if rows.isEmpty():
-        return False
+        stored_keys = target.select(*keys)
+        if source_rows <= MERGE_PRUNE_MAX_KEYS:
+            stored_keys = stored_keys.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+        rows = rows.join(stored_keys, list(keys), "left_anti").select(*columns)
+        if rows.isEmpty():
+            return False
     rows.write.mode("append").parquet(path)
     return True
 
