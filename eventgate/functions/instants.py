@@ -17,9 +17,10 @@ session time zone.
 
 Cost: one anchored regex decides the shape; prefix, fraction and zone are then
 cut by position. The zone-less test runs only for text of the wrong shape.
-The work comes in two steps meant for two consecutive projections:
-:func:`instant_parts` (shape test, pieces and date parse, once per row) and
-:func:`instant_from_parts` (everything else, from those columns).
+The work comes in three steps meant for consecutive projections, so that each
+is computed once per row and later steps only read columns:
+:func:`is_zoned` (the regex), :func:`instant_parts` (pieces and date parse)
+and :func:`instant_from_parts` (reason, timestamp, canonical text).
 """
 
 from __future__ import annotations
@@ -38,17 +39,32 @@ _PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 @dataclass(frozen=True)
 class Instant:
-    """Column expressions describing one instant field."""
+    """Column expressions describing one instant field.
+
+    ``ts``, ``nanos`` and ``canonical`` are meaningful only where ``reason`` is
+    NULL; :meth:`masked` returns them NULL elsewhere.
+    """
 
     reason: Column
     ts: Column
     nanos: Column
     canonical: Column
 
+    def masked(self) -> "Instant":
+        ok = self.reason.isNull()
+        return Instant(self.reason, F.when(ok, self.ts), F.when(ok, self.nanos), F.when(ok, self.canonical))
+
+
+def is_zoned(text: Column) -> Column:
+    """True for text of the full instant shape with a zone (date not yet checked)."""
+    return text.rlike(_ZONED)
 
-def instant_parts(text: Column) -> Column:
-    """Struct of shape test, prefix, fraction digits, zone and whole-second instant."""
-    zoned = text.rlike(_ZONED)
+
+def instant_parts(text: Column, zoned: Column) -> Column:
+    """Struct of shape test, prefix, fraction digits, zone and whole-second instant.
+
+    ``zoned`` is :func:`is_zoned` of ``text``, ideally a column staged before.
+    """
     zone_length = F.when(text.endswith("Z"), F.lit(1)).otherwise(F.lit(6))
     length = F.length(text)
     fraction_length = length - zone_length - F.lit(20)
@@ -97,10 +113,9 @@ def instant_from_parts(text: Column, parts: Column, is_string: Column, reason_st
         .otherwise(F.lit("")),
         F.lit("Z"),
     )
-    ok = reason.isNull()
-    return Instant(reason=reason, ts=F.when(ok, ts), nanos=F.when(ok, nanos), canonical=F.when(ok, canonical))
+    return Instant(reason=reason, ts=ts, nanos=nanos, canonical=canonical)
 
 
 def parse_instant(text: Column, is_string: Column, reason_stem: str) -> Instant:
-    """Both steps in one expression, for small inputs where staging does not matter."""
-    return instant_from_parts(text, instant_parts(text), is_string, reason_stem)
+    """All steps in one expression, values masked, for small inputs where staging does not matter."""
+    return instant_from_parts(text, instant_parts(text, is_zoned(text)), is_string, reason_stem).masked()

@@ -69,8 +69,9 @@ def envelope_check(raw: DataFrame) -> DataFrame:
             rules.append((~J.is_string(_t(name)), f"invalid_{stem}_type"))
             if name == "eventType":
                 rules.append((~event_type.isin(*C.EVENT_TYPES), "unsupported_event_type"))
-    chain = F.when(F.lit(False), F.lit(None).cast("string"))
-    for condition, reason in rules:
+    (first_condition, first_reason), *rest = rules
+    chain = F.when(first_condition, F.lit(first_reason))
+    for condition, reason in rest:
         chain = chain.when(condition, F.lit(reason))
     return distinct_publications(
         checked.filter(_is_json_object()).select(*_COORDS, chain.alias("envelope_reason"))
@@ -103,7 +104,7 @@ def utc_instant_normalize(raw: DataFrame) -> DataFrame:
     checked = checked_publications(raw).filter(_is_json_object())
     entries = []
     for name, stem in _INSTANT_FIELDS:
-        instant = instant_from_parts(_s(name), F.col(f"_ip_{name}"), J.is_string(_t(name)), stem)
+        instant = instant_from_parts(_s(name), F.col(f"_ip_{name}"), J.is_string(_t(name)), stem).masked()
         entries.append(
             F.struct(
                 F.lit(name).alias("field"),

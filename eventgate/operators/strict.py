@@ -21,9 +21,9 @@ from eventgate import contract as C
 from eventgate.functions import json as J
 from eventgate.functions.canonical import canonical_json
 from eventgate.functions.text import lower_control_escapes
-from eventgate.functions.instants import instant_from_parts, instant_parts
+from eventgate.functions.instants import instant_from_parts, instant_parts, is_zoned
 from eventgate.functions.text import is_blank
-from eventgate.functions.uuids import canonical_uuid
+from eventgate.functions.uuids import format_uuid, uuid_digits
 from eventgate.plans.steps import evaluated, spread
 
 _ENVELOPE_PATHS = {
@@ -79,7 +79,12 @@ def parsed_publications(raw: DataFrame) -> DataFrame:
 
 
 def _field_values(parsed: DataFrame) -> DataFrame:
-    """Stage 3: string values, integer kinds, UUIDs and instants of every field."""
+    """Stage 3: string values and integer kinds of every field.
+
+    The per-field variants are not carried further: each holds a copy of the
+    document's key dictionary, and copying them through every later stage
+    would dominate the cost.
+    """
     strings = [
         J.string_value(_v(n), _t(n)).alias(f"_s_{n}")
         for n in ("eventId", "eventType", "occurredAt", "resourceId", "holderRef", "holdId", "expiresAt", "scheduledExpiresAt", "reason")
@@ -91,8 +96,9 @@ def _field_values(parsed: DataFrame) -> DataFrame:
     version_kind = J.integer_kind(_t("eventVersion"), version_tokens["eventVersion"])
     requested_kind = J.integer_kind(_t("requestedUnits"), units_tokens["payload"]["requestedUnits"])
     available_kind = J.integer_kind(_t("availableUnits"), units_tokens["payload"]["availableUnits"])
+    kept = [c for c in parsed.columns if not c.startswith("_v_")]
     return parsed.select(
-        "*",
+        *kept,
         *strings,
         version_kind.alias("_k_eventVersion"),
         J.integer_value(_v("eventVersion"), version_kind).alias("_i_eventVersion"),
@@ -121,14 +127,18 @@ _INSTANT_STEMS = {
 
 
 def _normalised(df: DataFrame) -> DataFrame:
-    """Stage 4: canonical ids and the pieces of each instant, once per row.
+    """Stages 4 and 5: UUID digits and instant shape tests, then canonical ids and instant parts.
 
-    The rule chain only reads the resulting columns, so no regex or date parse
-    is repeated inside its branches.
+    Each string pass, regex and date parse runs once per row here; the rule
+    chain only reads the resulting columns.
     """
-    ids = [canonical_uuid(_s(n)).alias(f"_u_{n}") for n in _UUID_FIELDS]
-    parts = [instant_parts(_s(n)).alias(f"_ip_{n}") for n in _INSTANT_STEMS]
-    return df.select("*", *ids, canonical_uuid(F.col("key")).alias("_u_key"), *parts)
+    id_sources = {n: _s(n) for n in _UUID_FIELDS} | {"key": F.col("key")}
+    digits = [uuid_digits(text).alias(f"_x_{n}") for n, text in id_sources.items()]
+    zoned = [is_zoned(_s(n)).alias(f"_z_{n}") for n in _INSTANT_STEMS]
+    stage4 = df.select("*", *digits, *zoned)
+    ids = [format_uuid(F.col(f"_x_{n}")).alias(f"_u_{n}") for n in id_sources]
+    parts = [instant_parts(_s(n), F.col(f"_z_{n}")).alias(f"_ip_{n}") for n in _INSTANT_STEMS]
+    return stage4.select("*", *ids, *parts)
 
 
 def _instant(name: str):

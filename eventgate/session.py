@@ -19,6 +19,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -44,12 +46,17 @@ def build_session(
 
     In local mode the driver JVM runs every task, so its heap is the memory of
     the whole cluster; the JVM default of 1 GB makes eight tasks spend their
-    time in garbage collection.
+    time in garbage collection. Validation compiles to large generated methods,
+    which the JVM leaves uncompiled by default; ``-XX:-DontCompileHugeMethods``
+    lets the JIT compile them (about a fifth faster here). Clusters set the
+    same flag in ``spark.executor.extraJavaOptions``.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
+        .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
+        .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
