@@ -145,11 +145,18 @@ def newly_accepted(classified: DataFrame) -> DataFrame:
 
 
 def quarantine_shape(rows: DataFrame, reason: Column, event_id: Column) -> DataFrame:
-    """Raw evidence plus ``eventId``, the coordinate key and the reason."""
+    """Raw evidence plus ``eventId``, the coordinate key and the reason.
+
+    A row without coordinates fails the job: its key would be NULL, and the
+    key-based dedup and insert would then merge or repeat such evidence
+    silently.
+    """
+    key = coordinate_key(F.col("topic"), F.col("partition"), F.col("offset"))
     return rows.select(
         *[F.col(c) for c in C.RAW_COLUMNS],
         event_id.alias("eventId"),
-        coordinate_key(F.col("topic"), F.col("partition"), F.col("offset")).alias("quarantine_key"),
+        F.coalesce(key, F.raise_error(F.lit("publication without topic, partition or offset")).cast("string"))
+        .alias("quarantine_key"),
         reason.alias("quarantine_reason"),
     )
 

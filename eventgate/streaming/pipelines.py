@@ -28,7 +28,7 @@ from eventgate import contract as C
 from eventgate.operators.lenient import lenient_validate
 from eventgate.operators.metrics import invalid_events, window_metrics
 from eventgate.plans.acceptance import process_batch
-from eventgate.sources.raw import raw_projection, raw_table_stream
+from eventgate.sources.raw import raw_projection, raw_table_stream, topic_stream
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +50,33 @@ def start_raw_landing(
     return _with_trigger(writer, trigger).start(raw_path)
 
 
+def run_raw_landing(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    raw_path: str,
+    checkpoint_path: str,
+    *,
+    starting_offsets: str = "latest",
+    trigger: dict | None = None,
+) -> None:
+    """Land one broker topic in the raw table until the query stops; log and re-raise a failure.
+
+    ``starting_offsets`` applies only when the checkpoint is new; a restart
+    resumes after the last committed record.
+    """
+    records = topic_stream(spark, bootstrap_servers, topic, starting_offsets)
+    query = start_raw_landing(records, raw_path, checkpoint_path, trigger)
+    try:
+        query.awaitTermination()
+    except Exception:
+        logger.exception("raw landing of %s stopped with an error", topic)
+        raise
+    finally:
+        if query.isActive:
+            query.stop()
+
+
 def start_event_acceptance(
     spark: SparkSession,
     raw_path: str,

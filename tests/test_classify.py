@@ -133,3 +133,12 @@ def test_classification_plan_shuffles_valid_rows_once_by_event_id(spark):
     assert "Python" not in plan
     scans = [line for line in plan.splitlines() if "accepted_events" in line and "ReadSchema" in line]
     assert scans and all("ReadSchema: struct<eventId:string,canonical_json:string>" in line for line in scans)
+
+
+def test_quarantine_refuses_rows_without_coordinates(spark):
+    import pytest
+
+    rows = [raw_row("not-json", offset=None)]
+    frame = spark.createDataFrame(rows, C.RAW_SCHEMA)
+    with pytest.raises(Exception, match="without topic, partition or offset"):
+        K.new_quarantine(K.classify(strict_validate(frame), None)).collect()
