@@ -40,6 +40,7 @@ CLASSIFIED_EXTRA = (
     "winner_partition",
     "winner_offset",
     "winner_timestamp",
+    "_route",
 )
 
 
@@ -80,7 +81,8 @@ def classify(validated: DataFrame, history: DataFrame | None) -> DataFrame:
 
     ``validated`` is the output of :func:`eventgate.operators.strict.strict_validate`;
     ``history`` holds at least ``eventId`` and ``canonical_json`` (or is None for
-    no history). Output: the validated columns plus :data:`CLASSIFIED_EXTRA`.
+    no history). Output: the validated columns plus :data:`CLASSIFIED_EXTRA`,
+    whose last column, ``_route``, is the internal routing key.
 
     All rows go through one shuffle on a routing key: the canonical id for a
     valid row, and for an invalid row (which has no id) a key made from its
@@ -131,6 +133,7 @@ def classify(validated: DataFrame, history: DataFrame | None) -> DataFrame:
         .alias("against"),
         F.when(is_valid_row, F.coalesce(F.col("_stored_json"), F.col("_winner_json"))).alias("reference_json"),
         *[F.when(is_valid_row, F.col(c)).alias(c) for c in ("winner_topic", "winner_partition", "winner_offset", "winner_timestamp")],
+        "_route",
     )
 
 
@@ -140,8 +143,15 @@ def accepted_rows(valid: DataFrame) -> DataFrame:
 
 
 def newly_accepted(classified: DataFrame) -> DataFrame:
-    """One accepted row per unseen valid event id: its winning publication."""
-    return accepted_rows(classified.filter(F.col("disposition") == C.ACCEPTED)).dropDuplicates(["eventId"])
+    """One accepted row per unseen valid event id: its winning publication.
+
+    Only whole-row copies of a winner share its coordinates, so this removes
+    repeats of one record. It de-duplicates on the routing key (the event id
+    for valid rows), on which the classified rows are already partitioned,
+    so no further shuffle of the wide rows is needed.
+    """
+    accepted = classified.filter(F.col("disposition") == C.ACCEPTED).dropDuplicates(["_route"])
+    return accepted_rows(accepted)
 
 
 def quarantine_shape(rows: DataFrame, reason: Column, event_id: Column) -> DataFrame:
