@@ -7,7 +7,7 @@ then checked a batch of signature places at a time: a pair is dropped as soon
 as the posterior probability that it is similar enough falls below
 ``MISS_PROBABILITY``. What survives is confirmed on the full shingle sets.
 
-Inside a bucket all members are first compared with its smallest one, which
+Inside a bucket all members are first compared with one hub of its own, which
 joins large groups of copies without forming their pairs. Afterwards only
 members that are still in different components are paired, so no link between
 different groups is lost.
@@ -26,15 +26,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from eventgate.llm.arrays import TextBlock, mix, ngram_hashes, text_blocks
 from eventgate.llm.components import connected_components
-from eventgate.llm.staging import staged
+from eventgate.llm.staging import sent_if_few, staged
 
 BANDS = 24
 BAND_ROWS = 5
 MISS_PROBABILITY = 1e-4
+BLOCK_DOCUMENTS = 64
 CHECKED_TOGETHER = 24  # signature places compared before each pruning decision
 
 _PLACES = BANDS * BAND_ROWS
@@ -103,26 +104,102 @@ def least_matches(compared: int, percent: int) -> int:
     return matches
 
 
-def _may_be_similar(percent: int) -> object:
-    steps = [(end, least_matches(end, percent)) for end in range(CHECKED_TOGETHER, _PLACES + 1, CHECKED_TOGETHER)]
+def _matrix(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, _PLACES)
+
+
+class Pruning:
+    """Sequential check of signature pairs against the similarity wanted."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.steps = [(end, least_matches(end, percent)) for end in range(CHECKED_TOGETHER, _PLACES + 1, CHECKED_TOGETHER)]
 
-    def matrix(signatures: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, _PLACES)
+    def keep(self, left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of rows ``a`` of ``left`` and ``b`` of ``right`` may be similar, as positions in ``a``."""
+        alive, matches, done = np.arange(len(a)), np.zeros(len(a), np.int64), 0
+        for end, least in self.steps:
+            matches = matches + (left[a[alive], done:end] == right[b[alive], done:end]).sum(axis=1)
+            alive, matches, done = alive[matches >= least], matches[matches >= least], end
+        return alive
+
+
+def _may_be_similar(percent: int) -> object:
+    pruning = Pruning(percent)
 
     @F.arrow_udf(BooleanType())
     def check(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = matrix(a), matrix(b)
-        alive, matches, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
-        for end, least in steps:
-            matches[alive] += (left[alive, done:end] == right[alive, done:end]).sum(axis=1)
-            alive, done = alive[matches[alive] >= least], end
-        found = np.zeros(len(left), bool)
-        found[alive] = True
+        found, rows = np.zeros(len(a), bool), np.arange(len(a))
+        found[pruning.keep(_matrix(a), _matrix(b), rows, rows)] = True
         return pa.array(found)
 
     return check.asNondeterministic()
 
 
+class BlockPairs:
+    """Pairs between two blocks of documents that are in different components and that their signatures do not rule out."""
+
+    def __init__(self, percent: int):
+        self.percent, self.pruning = percent, Pruning(percent)
+
+    def find(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        groups, sizes = ([side.field(name).to_numpy() for side in (left, right)] for name in ("component", "n_shingles"))
+        low, high = np.minimum(sizes[0][:, None], sizes[1]), np.maximum(sizes[0][:, None], sizes[1])
+        a, b = np.nonzero((groups[0][:, None] != groups[1]) & (100 * low >= self.percent * high))
+        kept = self.pruning.keep(_matrix(left.field("signature")), _matrix(right.field("signature")), a, b)
+        return a[kept], b[kept]
+
+
+def _in_likely_pairs(percent: int) -> object:
+    """The documents of two blocks that are in any likely pair."""
+    pairs = BlockPairs(percent)
+
+    def involved(left: pa.Array, right: pa.Array) -> np.ndarray:
+        a, b = pairs.find(left, right)
+        return np.unique(np.concatenate([left.field("doc_id").to_numpy()[a], right.field("doc_id").to_numpy()[b]]))
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([involved(a.values, b.values) for a, b in zip(left, right, strict=True)], pa.list_(pa.int64()))
+
+    return compare.asNondeterministic()
+
+
+def _block_links(percent: int) -> object:
+    """Links between two blocks, one for each pair of components; the members carry their full sets."""
+    pairs = BlockPairs(percent)
+
+    def links(left: pa.Array, right: pa.Array) -> list[dict]:
+        sets = [[np.frombuffer(members, np.uint64) for members in side.field("shingles").to_pylist()] for side in (left, right)]
+        ids, groups = ([side.field(name).to_pylist() for side in (left, right)] for name in ("doc_id", "component"))
+        found = {}
+        for a, b in zip(*(rows.tolist() for rows in pairs.find(left, right)), strict=True):
+            joined = frozenset((groups[0][a], groups[1][b]))
+            if joined not in found and _similar(sets[0][a], sets[1][b], percent):
+                found[joined] = {"a": ids[0][a], "b": ids[1][b]}
+        return list(found.values())
+
+    @F.arrow_udf(ArrayType(StructType([StructField("a", LongType()), StructField("b", LongType())])))
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = [links(a.values, b.values) for a, b in zip(left, right, strict=True)]
+        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return compare.asNondeterministic()
+
+
+def _full_set(size: int) -> object:
+    @F.arrow_udf(BinaryType())
+    def full_set(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles.tobytes() for block in text_blocks(texts) for shingles in shingle_sets(block, size)], pa.binary())
+
+    return full_set.asNondeterministic()
+
+
+def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= percent * (len(left) + len(right) - common)
+
+
 def _are_similar(size: int, percent: int) -> object:
     def sets(texts: pa.Array) -> Iterator[np.ndarray]:
         for block in text_blocks(texts):
@@ -130,32 +207,43 @@ def _are_similar(size: int, percent: int) -> object:
 
     @F.arrow_udf(BooleanType())
     def check(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for left, right in zip(sets(a), sets(b), strict=True):
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            found.append(100 * common >= percent * (len(left) + len(right) - common))
-        return pa.array(found, pa.bool_())
+        return pa.array([_similar(left, right, percent) for left, right in zip(sets(a), sets(b), strict=True)], pa.bool_())
 
     return check.asNondeterministic()
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a``-``b`` that are similar enough."""
+def _side(table: DataFrame, name: str) -> DataFrame:
+    return table.select(*[F.col(column).alias(name if column == "doc_id" else f"{column}_{name}") for column in table.columns])
 
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*[F.col(column).alias(name if column == "doc_id" else f"{column}_{name}") for column in table.columns])
 
-    measures = sketches.select("doc_id", "n_shingles", "signature")
-    candidates = pairs.join(side(measures, "a"), "a").join(side(measures, "b"), "b")
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``-``b`` that their signatures do not rule out."""
+    candidates = pairs.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b")
     # Sets whose sizes differ too much cannot be similar.
     near = candidates.filter(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-    likely = staged(near.filter(_may_be_similar(percent)("signature_a", "signature_b")).select("a", "b"), "likely")
-    involved = likely.select(F.col("a").alias("doc_id")).union(likely.select(F.col("b").alias("doc_id"))).distinct()
-    needed = staged(texts.join(involved, "doc_id", "left_semi"), "texts")
-    both = likely.join(side(needed, "a"), "a").join(side(needed, "b"), "b")
+    return near.filter(_may_be_similar(percent)("signature_a", "signature_b")).select("a", "b")
+
+
+def _confirmed(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs whose full sets are similar enough."""
+    likely = staged(likely, "likely")
+    involved = staged(likely.select(F.col("a").alias("doc_id")).union(likely.select(F.col("b").alias("doc_id"))).distinct(), "involved")
+    needed = staged(texts.join(sent_if_few(involved), "doc_id", "left_semi"), "texts")
+    both = likely.join(_side(needed, "a"), "a").join(_side(needed, "b"), "b")
     return staged(both.filter(_are_similar(size, percent)("text_a", "text_b")).select("a", "b"), "similar")
 
 
+def _met(members: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs of blocks of a bucket: members outside the hub's component, and all members but the hub."""
+
+    def in_blocks(rows: DataFrame, name: str) -> DataFrame:
+        numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_DOCUMENTS)))
+        gathered = F.collect_list(F.struct("doc_id", "component", "n_shingles", "signature", *extra)).alias(name)
+        return numbered.groupBy("bucket", "block").agg(gathered).drop("block")
+
+    return in_blocks(members.filter("component <> hub_component"), "apart").join(in_blocks(members.filter("doc_id <> hub"), "others"), "bucket")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -174,21 +262,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         lambda band: F.xxhash64(band, F.substring(F.col("signature"), band * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))),
     )
     members = firsts.select("doc_id", F.explode(bands).alias("bucket"))
-    buckets = staged(members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1"), "buckets")
-    near_hub = members.join(buckets, "bucket").filter("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(near_hub, firsts, texts, size, percent)
+    # Each bucket has a hub of its own, so that members of a large group meet many different ones.
+    hub = F.min(F.struct(F.xxhash64("doc_id", "bucket").alias("order"), "doc_id")).doc_id
+    buckets = staged(members.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("n")).filter("n > 1"), "buckets")
+    pair = [F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")]
+    near_hub = members.join(buckets, "bucket").filter("doc_id <> hub").select(*pair).distinct()
+    links = _confirmed(_likely(near_hub, firsts, percent), texts, size, percent)
     components = staged(connected_components(links), "components")
 
     # Members that their bucket's hub did not draw into its component still have to meet the others.
     crowded = members.join(buckets.filter("n > 2"), "bucket")
     placed = crowded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("bucket")
-    open_members = staged(placed.join(mixed, "bucket", "left_semi"), "open")
-    hubs = open_members.filter("doc_id = hub").select("bucket", F.col("component").alias("hub_component"))
-    left_over = open_members.join(hubs, "bucket").filter("component <> hub_component").select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("own"))
-    others = open_members.filter("doc_id <> hub").select("bucket", F.col("doc_id").alias("a"), "component")
-    unmet = left_over.join(others, "bucket").filter("component <> own").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _confirmed(unmet, firsts, texts, size, percent)
+    still_open = staged(placed.join(mixed, "bucket", "left_semi").join(firsts, "doc_id"), "open")
+    hubs = staged(still_open.filter("doc_id = hub").select("bucket", F.col("component").alias("hub_component")), "hubs")
+    still_open = still_open.join(hubs, "bucket")
+    likely = _met(still_open).select(F.explode(_in_likely_pairs(percent)("apart", "others")).alias("doc_id")).distinct()
+    likely = staged(likely, "likely")
+    sets = staged(texts.join(sent_if_few(likely), "doc_id", "left_semi").select("doc_id", _full_set(size)("text").alias("shingles")), "sets")
+    met = _met(still_open.join(sets, "doc_id"), ("shingles",))
+    more = staged(met.select(F.explode(_block_links(percent)("apart", "others")).alias("pair")).select("pair.*").distinct(), "more")
     if not more.isEmpty():
         components = staged(connected_components(links.union(more)), "components")
 
@@ -202,4 +295,4 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that a near-duplicate with a smaller id stands for."""
     dropped = near_duplicates(docs, doc_id, text).filter("NOT kept").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(staged(dropped, "dropped"), F.col(f"`{doc_id}`") == F.col("dropped"), "left_anti")
+    return docs.join(sent_if_few(staged(dropped, "dropped")), F.col(f"`{doc_id}`") == F.col("dropped"), "left_anti")

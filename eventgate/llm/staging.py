@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventgate.session import scratch_dir
 
@@ -22,3 +23,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     folder = scratch_dir(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def sent_if_few(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A staged table of single ids, sent to every executor if it has few enough rows and shuffled otherwise."""
+    return F.broadcast(ids) if ids.count() <= most else ids
