@@ -1,7 +1,7 @@
 """Strict JSON in native Spark expressions.
 
-Spark's ``try_parse_json`` rejects ``NaN``, single quotes and trailing commas,
-but ignores text after the first document. Wrapping the value as
+Spark's variant parser rejects trailing commas, and ``NaN`` and single quotes
+with the options below, but ignores text after the first document. Wrapping the value as
 ``[<value>,"<hash of value>"]`` and requiring the second element to be that
 hash makes any trailing text fail, so a value passes exactly when it is one
 strict JSON document with optional surrounding JSON white space. The parsed
@@ -28,11 +28,15 @@ INTEGER_TOKEN = r"\A-?[0-9]+\z"
 # JSON's own white space, the only padding allowed around a document.
 _OBJECT_START = r"\A[ \t\n\r]*\{"
 
+# Without these, valid documents with long numbers, long strings or deep nesting would not parse.
+WIDE_LIMITS = {"maxNumLen": "2147483647", "maxStringLen": "2147483647", "maxNestingDepth": "3000"}
+_STRICT = {**WIDE_LIMITS, "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
 def parse_strict(value: Column) -> Column:
     """The wrapped variant when ``value`` is exactly one strict JSON document, else NULL."""
     digest = F.xxhash64(value).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
+    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')), "variant", _STRICT)
     intact = F.try_variant_get(wrapped, "$[1]", "string") == digest
     return F.when(intact, wrapped)
 
@@ -91,4 +95,4 @@ def number_tokens(value: Column, schema: str, needed: Column) -> Column:
 
     Only rows holding a wide number pay for this second parse.
     """
-    return F.when(needed, F.from_json(value, schema))
+    return F.when(needed, F.from_json(value, schema, WIDE_LIMITS))

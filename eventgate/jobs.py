@@ -16,6 +16,7 @@ from eventgate import contract as C
 from eventgate.operators import checks, classify, lenient, metrics
 from eventgate.operators.strict import parsed_publications, strict_validate
 from eventgate.plans.acceptance import full_replay
+from eventgate.plans.steps import staged
 from eventgate.session import configure, scratch_dir
 from eventgate.sources import raw as raw_sources
 from eventgate.sources.tables import history_scan as scan_history
@@ -39,7 +40,9 @@ def quarantine_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify.classify(strict_validate(publications(spark, data_dir)), accepted_history(spark, data_dir))
+    """Validated once and classified against history; the tables that several steps read are staged."""
+    validated = staged(strict_validate(publications(spark, data_dir)), "validated")
+    return classify.classify(validated, accepted_history(spark, data_dir), keep=lambda reference: staged(reference, "reference"))
 
 
 # ------------------------------------------------------------ raw records
@@ -118,10 +121,8 @@ def strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validity_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct publication labelled with the branch it is routed to."""
-    valid, invalid = classify.validity_split(strict_validate(publications(spark, data_dir)))
-    branches = valid.select(*C.COORDINATES, F.lit("valid").alias("branch"), "validation_error").unionByName(
-        invalid.select(*C.COORDINATES, F.lit("invalid").alias("branch"), "validation_error")
-    )
+    branch = F.when(F.col("valid"), "valid").otherwise("invalid").alias("branch")
+    branches = strict_validate(publications(spark, data_dir)).select(*C.COORDINATES, branch, "validation_error")
     return checks.distinct_publications(branches)
 
 

@@ -12,17 +12,18 @@ Each publication gets one of four dispositions:
   winning content (reason ``conflicting_event_id``).
 
 Plan shape. Winners come from a grouped ``min`` over an ordering struct, so
-hot ids are pre-aggregated on the map side before the shuffle. All rows are
-then joined to the winners and to history on a routing key (the id, or a
-never-matching coordinate key for invalid rows); both joins share one hash
-partitioning of the rows, and adaptive execution splits a hot id's
-partition (the other sides hold one row per id). De-duplication by
-coordinates happens on narrow output columns, where it is cheap and evenly
-spread.
+hot ids are pre-aggregated on the map side before the shuffle. Winners and
+stored contents form one reference table with one row per id, and all rows
+are joined to it once, on a routing key (the id, or a never-matching
+coordinate key for invalid rows). When the caller stages that table
+(``keep``), both join sides are plain shuffles and adaptive execution can
+split a hot id. De-duplication by coordinates happens on the output columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +77,9 @@ def first_publications(valid: DataFrame) -> DataFrame:
     )
 
 
-def classify(validated: DataFrame, history: DataFrame | None) -> DataFrame:
+def classify(
+    validated: DataFrame, history: DataFrame | None, keep: Callable[[DataFrame], DataFrame] = lambda reference: reference
+) -> DataFrame:
     """Every stored row of ``validated`` with its disposition and the content it was compared with.
 
     ``validated`` is the output of :func:`eventgate.operators.strict.strict_validate`;
@@ -84,7 +87,7 @@ def classify(validated: DataFrame, history: DataFrame | None) -> DataFrame:
     no history). Output: the validated columns plus :data:`CLASSIFIED_EXTRA`,
     whose last column, ``_route``, is the internal routing key.
 
-    All rows go through one shuffle on a routing key: the canonical id for a
+    ``keep`` may stage the reference table. All rows go through one shuffle on a routing key: the canonical id for a
     valid row, and for an invalid row (which has no id) a key made from its
     coordinates that matches nothing. Invalid rows are therefore spread
     evenly instead of meeting on one NULL key, and the validated input is
@@ -97,13 +100,14 @@ def classify(validated: DataFrame, history: DataFrame | None) -> DataFrame:
             F.concat(F.lit("~"), coordinate_key(F.col("topic"), F.col("partition"), F.col("offset"))),
         ),
     )
-    winners = first_publications(validated.filter(F.col("valid")))
-    joined = routed.join(winners, routed["_route"] == winners["_w_eventId"], "left")
+    reference = first_publications(validated.filter(F.col("valid")))
     if history is not None:
         stored = history_ids(history)
-        joined = joined.join(stored, joined["_route"] == stored["_h_eventId"], "left")
+        reference = reference.join(stored, reference["_w_eventId"] == stored["_h_eventId"], "left").drop("_h_eventId")
     else:
-        joined = joined.withColumn("_stored_json", F.lit(None).cast("string"))
+        reference = reference.withColumn("_stored_json", F.lit(None).cast("string"))
+    reference = keep(reference)
+    joined = routed.join(reference, routed["_route"] == reference["_w_eventId"], "left")
 
     valid = F.col("valid")
     in_history = valid & F.col("_stored_json").isNotNull()
@@ -146,11 +150,10 @@ def newly_accepted(classified: DataFrame) -> DataFrame:
     """One accepted row per unseen valid event id: its winning publication.
 
     Only whole-row copies of a winner share its coordinates, so this removes
-    repeats of one record. It de-duplicates on the routing key (the event id
-    for valid rows), on which the classified rows are already partitioned,
-    so no further shuffle of the wide rows is needed.
+    repeats of one record. It de-duplicates on the coordinates, not on the
+    event id, which would stop Spark from splitting a hot id in the join before.
     """
-    accepted = classified.filter(F.col("disposition") == C.ACCEPTED).dropDuplicates(["_route"])
+    accepted = classified.filter(F.col("disposition") == C.ACCEPTED).dropDuplicates(_COORDS)
     return accepted_rows(accepted)
 
 

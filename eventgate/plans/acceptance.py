@@ -4,10 +4,10 @@
 result under the shared checkpoint location; classification and the history
 lookup then read that staged table (only the columns each step needs). The
 history is pruned to the batch's event ids with a broadcast semi-join when the
-number of ids is under a checked limit, and joined in full otherwise. The two
-outputs are staged in one job (cutting the lineage, so both writes see the
+number of ids is under a checked limit, and joined in full otherwise. The
+classified rows are staged too (cutting the lineage, so both writes see the
 same classification even though the first write changes the history the
-plan was built on), and inserted with insert-only merges keyed by ``eventId``
+plan was built on), and their two parts are inserted with insert-only merges keyed by ``eventId``
 and by ``quarantine_key``. If a run fails between the two writes, a retry finds
 the accepted rows in history: their in-batch conflicts become history
 conflicts with the same key and reason, and nothing else changes. A retry
@@ -28,7 +28,6 @@ from eventgate.operators.strict import strict_validate
 from eventgate.session import scratch_dir
 from eventgate.sources.tables import history_scan, insert_only_merge, remove_tree
 
-_KIND = "_output"
 # Largest number of batch event ids broadcast to prune the history before the join
 # (about 40 bytes each); above it the full history takes part in a shuffle join.
 HISTORY_PRUNE_MAX_IDS = 2_000_000
@@ -65,18 +64,6 @@ def _stage_table(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _stage(spark: SparkSession, accepted: DataFrame, quarantine: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write both outputs in one job (classification runs once) and read them back."""
-    tagged = accepted.withColumn(_KIND, F.lit("accepted")).unionByName(
-        quarantine.withColumn(_KIND, F.lit("quarantine")), allowMissingColumns=True
-    )
-    tagged.write.partitionBy(_KIND).parquet(folder)
-    staged = spark.read.schema(tagged.schema).parquet(folder)
-    staged_accepted = staged.filter(F.col(_KIND) == "accepted").select(*C.ACCEPTED_COLUMNS)
-    staged_quarantine = staged.filter(F.col(_KIND) == "quarantine").select(*C.QUARANTINE_COLUMNS)
-    return staged_accepted, staged_quarantine
-
-
 def process_batch(
     batch: DataFrame,
     accepted_path: str,
@@ -95,10 +82,10 @@ def process_batch(
     try:
         validated = _stage_table(strict_validate(batch), f"{folder}/validated")
         history = batch_history(history_scan(spark, accepted_path), validated)
-        classified = classify(validated, history)
-        staged_accepted, staged_quarantine = _stage(
-            spark, newly_accepted(classified), new_quarantine(classified), f"{folder}/outputs"
-        )
+        classified = classify(validated, history, keep=lambda reference: _stage_table(reference, f"{folder}/reference"))
+        # Classified once; both outputs are read from the result.
+        classified = _stage_table(classified.filter(F.col("disposition") != C.REPEAT), f"{folder}/classified")
+        staged_accepted, staged_quarantine = newly_accepted(classified), new_quarantine(classified)
         accepted_written = insert_only_merge(staged_accepted, accepted_path, ["eventId"], C.ACCEPTED_COLUMNS)
         if after_accepted_write is not None:
             after_accepted_write()

@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventgate.session import scratch_dir
+
+SPREAD_MAX_BYTES = 1 << 30
+
 
 def evaluated(df: DataFrame) -> DataFrame:
     """``df`` with the same columns, computed once before any later filter on them."""
@@ -22,21 +26,21 @@ def evaluated(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch over the session's cores before CPU-bound per-row work.
+    """Spread a small batch over the session's cores before CPU-bound per-row work.
 
-    Validation costs far more per row than reading. A large table arrives in
-    many input splits and is left as it is; a batch that arrives in fewer
-    splits than there are cores (one small file, one micro-batch) is
-    round-robined so every core takes a share. Streams are left alone.
+    Validation costs far more per row than reading, and a small table may come
+    as one split. An input estimated above ``SPREAD_MAX_BYTES`` arrives in many
+    splits and is left as it is, so no large table is shuffled for this; so are
+    streams. The estimate comes from the plan and starts no job.
     """
     if df.isStreaming:
         return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) keep the input as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
+    estimated = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if estimated <= SPREAD_MAX_BYTES else df
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint location and read back, for work that several branches use."""
+    folder = scratch_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

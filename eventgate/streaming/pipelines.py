@@ -100,6 +100,28 @@ def start_event_acceptance(
     return _with_trigger(writer, trigger).start()
 
 
+def run_event_acceptance(
+    spark: SparkSession,
+    raw_path: str,
+    accepted_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> None:
+    """Run acceptance until its query stops; log and re-raise a failure.
+
+    The next start with the same checkpoint repeats the failed batch, which the
+    keyed inserts make safe.
+    """
+    query = start_event_acceptance(
+        spark, raw_path, accepted_path, quarantine_path, checkpoint_path,
+        max_files_per_trigger=max_files_per_trigger, trigger=trigger,
+    )
+    supervise([query])
+
+
 def metrics_stream(lenient: DataFrame, watermark_delay: str = C.WATERMARK_DELAY) -> DataFrame:
     """Watermarked, deduplicated five-minute metrics over a lenient stream.
 
@@ -141,17 +163,24 @@ def start_invalid_monitor(
     return writer.start(path) if path else writer.start()
 
 
-def supervise(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries; when one fails, stop all of them and raise its error."""
+def supervise(queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait for these queries; when one fails, or had failed already, stop all of them and raise its error.
+
+    Other queries of the session neither matter nor are touched.
+    """
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        running = list(queries)
+        while running:
+            running[0].awaitTermination(poll_seconds)
             for query in queries:
-                if not query.isActive and query.exception() is not None:
+                if query.exception() is not None:
                     raise query.exception()
+            running = [query for query in queries if query.isActive]
+        for query in queries:  # one may have failed between the two looks above
+            if query.exception() is not None:
+                raise query.exception()
     except Exception:
-        logger.exception("metrics pipeline stopped with an error")
+        logger.exception("a supervised query stopped with an error")
         raise
     finally:
         for query in queries:
@@ -179,7 +208,7 @@ def run_metrics_pipeline(
     except Exception:
         queries[0].stop()
         raise
-    supervise(spark, queries)
+    supervise(queries)
 
 
 def start_stream_dedup(

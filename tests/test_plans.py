@@ -8,6 +8,7 @@ from conftest import data_dir
 from eventgate.operators import classify as K
 from eventgate.operators.strict import strict_validate
 from eventgate.plans.acceptance import batch_history
+from eventgate.plans import steps
 from eventgate.plans.steps import spread
 
 
@@ -17,12 +18,11 @@ def test_filters_on_validity_do_not_inline_the_rule_chain(spark):
     assert len(plan) < 50_000
 
 
-def test_spread_only_widens_narrow_inputs(spark):
+def test_only_small_inputs_are_spread(spark, monkeypatch):
     one_split = spark.read.parquet(f"{data_dir('sf0.001')}/publications.parquet").coalesce(1)
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(one_split).rdd.getNumPartitions() == max(cores, 1)
-    wide = one_split.repartition(cores + 3)
-    assert spread(wide).rdd.getNumPartitions() == cores + 3
+    assert spread(one_split).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(steps, "SPREAD_MAX_BYTES", 10)
+    assert spread(one_split) is one_split
 
 
 def test_history_pruning_gives_the_same_classification(spark):

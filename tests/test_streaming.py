@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 
 import pytest
@@ -104,7 +105,7 @@ def test_a_failing_query_stops_the_other_and_raises(spark, workdir):
         .start()
     )
     with pytest.raises(Exception, match="made-up sink failure"):
-        P.supervise(spark, [running, failing])
+        P.supervise([running, failing])
     assert not running.isActive and not failing.isActive
 
 
@@ -160,3 +161,44 @@ def test_repeat_after_restart_creates_no_quarantine(spark, workdir):
 def land_strict(spark, path, events, offset):
     rows = [raw_row(e, offset=offset + i) for i, e in enumerate(events)]
     raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(path)
+
+
+def _ended(spark, workdir, name, fail):
+    """A query over made-up rows that has already ended, with a failure if asked."""
+
+    def each(batch, batch_id):
+        if fail:
+            raise ValueError(f"made-up failure of {name}")
+
+    source = os.path.join(workdir, f"{name}-source")
+    spark.range(3).write.parquet(source)
+    stream = spark.readStream.schema("id long").parquet(source)
+    query = (
+        stream.writeStream.foreachBatch(each).option("checkpointLocation", os.path.join(workdir, name)).trigger(availableNow=True).start()
+    )
+    while query.isActive:
+        time.sleep(0.1)
+    return query
+
+
+def test_supervision_raises_a_failure_from_before_and_no_other_querys(spark, workdir):
+    failed = _ended(spark, workdir, "a", fail=True)
+    P.supervise([_ended(spark, workdir, "b", fail=False)])
+    with pytest.raises(Exception, match="made-up failure of a"):
+        P.supervise([failed])
+
+
+def test_blocking_acceptance_raises_its_failure_and_the_next_start_finishes(spark, workdir, monkeypatch):
+    raw = os.path.join(workdir, "raw")
+    land_strict(spark, raw, [_acceptance_event(str(uuid.UUID(int=21)))], offset=1)
+    paths = [os.path.join(workdir, name) for name in ("raw", "accepted", "quarantine", "checkpoint")]
+
+    def broken(*args, **kwargs):
+        raise ValueError("made-up batch failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(P, "process_batch", broken)
+        with pytest.raises(Exception, match="made-up batch failure"):
+            P.run_event_acceptance(spark, *paths, trigger=AVAILABLE_NOW)
+    P.run_event_acceptance(spark, *paths, trigger=AVAILABLE_NOW)
+    assert _accepted(spark, workdir) == [1]
