@@ -39,6 +39,9 @@ ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 30
 POPULATION = 4
+# Kept by every Python worker, so that executors with several workers stay small.
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PARTS = 100_000
 
 _ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python, but not to tokenizers
 _WORDS = re.compile("[^\t-\r \x85\xa0  -     　]+")
@@ -51,8 +54,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
-        self.parts = Remembered(lambda part: np.array([token.id for token in self.tokenizer.model.tokenize(part)], np.uint32).tobytes())
-        self.words = Remembered(self._word)
+        self.parts = Remembered(lambda part: np.array([token.id for token in self.tokenizer.model.tokenize(part)], np.uint32).tobytes(), REMEMBERED_PARTS)
+        self.words = Remembered(self._word, REMEMBERED_WORDS)
 
     def _word(self, word: str) -> bytes:
         if self.special.search(word):
