@@ -9,8 +9,9 @@ as the posterior probability that it is similar enough falls below
 
 Inside a bucket all members are first compared with one hub of its own, which
 joins large groups of copies without forming their pairs. Afterwards only
-members that are still in different components are paired, so no link between
-different groups is lost.
+members that are still in different components are paired, those outside the
+bucket's largest component with all others, so no link between different groups
+is lost.
 
 Texts without words are linked with nothing; texts with fewer words than a
 shingle count as one shingle. Ids should be unique; repeated rows get the same
@@ -234,14 +235,14 @@ def _confirmed(likely: DataFrame, texts: DataFrame, size: int, percent: int) ->
 
 
 def _met(members: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Pairs of blocks of a bucket: members outside the hub's component, and all members but the hub."""
+    """Pairs of blocks of a bucket: members outside its main component, and all members."""
 
-    def in_blocks(rows: DataFrame, name: str) -> DataFrame:
-        numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_DOCUMENTS)))
+    def in_blocks(rows: DataFrame, name: str, size: str) -> DataFrame:
+        numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / BLOCK_DOCUMENTS)))
         gathered = F.collect_list(F.struct("doc_id", "component", "n_shingles", "signature", *extra)).alias(name)
         return numbered.groupBy("bucket", "block").agg(gathered).drop("block")
 
-    return in_blocks(members.filter("component <> hub_component"), "apart").join(in_blocks(members.filter("doc_id <> hub"), "others"), "bucket")
+    return in_blocks(members.filter("component <> main"), "apart", "n_apart").join(in_blocks(members, "others", "n"), "bucket")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -273,10 +274,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Members that their bucket's hub did not draw into its component still have to meet the others.
     crowded = members.join(buckets.filter("n > 2"), "bucket")
     placed = crowded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("bucket")
-    still_open = staged(placed.join(mixed, "bucket", "left_semi").join(firsts, "doc_id"), "open")
-    hubs = staged(still_open.filter("doc_id = hub").select("bucket", F.col("component").alias("hub_component")), "hubs")
-    still_open = still_open.join(hubs, "bucket")
+    # Of two members in different components, one is outside the bucket's largest; only those few are compared with all.
+    shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("share"))
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("share", "component")).alias("largest"), F.sum("share").alias("total"))
+    mixed = largest.select("bucket", F.col("largest.component").alias("main"), (F.col("total") - F.col("largest.share")).alias("n_apart"))
+    mixed = staged(mixed.filter("n_apart > 0"), "mixed")
+    still_open = staged(placed.filter("doc_id <> hub").join(mixed, "bucket").join(firsts, "doc_id"), "open")
     likely = _met(still_open).select(F.explode(_in_likely_pairs(percent)("apart", "others")).alias("doc_id")).distinct()
     likely = staged(likely, "likely")
     sets = staged(texts.join(sent_if_few(likely), "doc_id", "left_semi").select("doc_id", _full_set(size)("text").alias("shingles")), "sets")
