@@ -1,8 +1,8 @@
-"""A plain-Python model of the strict event contract, used only as a test oracle.
+"""The strict event contract as one predicate per rejection reason, used to check the Spark expressions.
 
-It validates one record at a time with Python's own JSON parser, so it shares
-no code or technique with the Spark expressions under test. Timestamps are
-integers of microseconds since the epoch.
+The reason given to a publication is the first predicate that holds. The last
+two read a unit count that the ones before them have found to be an integer.
+Instants are microseconds since the epoch, with the nanoseconds left over.
 """
 
 from __future__ import annotations
@@ -10,203 +10,162 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import uuid
+from functools import cached_property
+from typing import NamedTuple
 
-EVENT_TYPES = (
-    "RESERVATION_HOLD_CREATED",
-    "RESERVATION_CONFIRMED",
-    "RESERVATION_RELEASED",
-    "RESERVATION_EXPIRED",
-    "RESERVATION_REJECTED",
-)
-FIVE_MINUTES_US = 5 * 60 * 1_000_000
-EPOCH = dt.datetime(1970, 1, 1)
+from eventgate import contract as C
 
-_WRAPPING = re.compile(r"urn:uuid:(.*)|\{(.*)\}|(.*)", re.S)
-_HEX32 = re.compile(r"[0-9a-fA-F]{32}")
-_ZONED = re.compile(
-    r"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})"
-)
-_ZONELESS = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?")
+BROKEN = object()  # stands for text that is not one JSON document
+WITH_HOLD = C.EVENT_TYPES[:4]
+_HEX = "(?:-*[0-9A-Fa-f]){32}-*"
+_UUID = re.compile(rf"urn:uuid:{_HEX}|{{{_HEX}}}|{_HEX}")
+_INSTANT = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})?")
 
 
-class Invalid(Exception):
-    pass
+def uuid_of(value):
+    return str(uuid.UUID(value)) if isinstance(value, str) and _UUID.fullmatch(value) else None
 
 
-def _reject_constant(token):
-    raise ValueError(token)
+class Instant(NamedTuple):
+    fault: str | None  # a pattern for the reason, completed with the field's name
+    micros: int | None = None
+    nanos: int | None = None
+    text: str | None = None
 
 
-def load_strict(value):
-    return json.loads(value, parse_constant=_reject_constant)
+def instant_of(value):
+    if not isinstance(value, str):
+        return Instant("invalid_{}_type")
+    found = _INSTANT.fullmatch(value)
+    if found and not found[8]:
+        return Instant("{}_not_utc")
+    try:
+        moment = dt.datetime(*map(int, found.groups()[:6]))
+        offset = dt.time.fromisoformat(found[8][1:] or "00:00")
+    except (AttributeError, ValueError):
+        return Instant("invalid_{}")
+    if offset != dt.time():
+        return Instant("{}_not_utc")
+    digits = (found[7] or "").ljust(9, "0")
+    shown = "" if not int(digits) else "." + (digits if int(digits[6:]) else digits[:6])
+    micros = (moment - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) + int(digits[:6])
+    return Instant(None, micros, int(digits[6:]), value[:19] + shown + "Z")
 
 
-def canonical_uuid(text):
-    if not isinstance(text, str):
-        return None
-    match = _WRAPPING.fullmatch(text)
-    body = next(g for g in match.groups() if g is not None)
-    digits = body.replace("-", "")
-    if not _HEX32.fullmatch(digits):
-        return None
-    d = digits.lower()
-    return f"{d[:8]}-{d[8:12]}-{d[12:16]}-{d[16:20]}-{d[20:]}"
+class Publication:
+    """A record with its JSON document; parts that are missing or of another type read as empty objects."""
 
+    def __init__(self, key, text, broker_micros):
+        self.key, self.text, self.broker_micros = key, text, broker_micros
 
-def parse_instant(value, stem):
-    """(micros since epoch, remaining nanos, canonical text) or raise Invalid(reason)."""
-    if not isinstance(value, str):
-        raise Invalid(f"invalid_{stem}_type")
-    match = _ZONED.fullmatch(value)
-    if match is None:
-        if _ZONELESS.fullmatch(value):
-            raise Invalid(f"{stem}_not_utc")
-        raise Invalid(f"invalid_{stem}")
-    prefix, fraction, zone = match.groups()
-    try:
-        base = dt.datetime.strptime(prefix, "%Y-%m-%dT%H:%M:%S")
-    except ValueError:
-        raise Invalid(f"invalid_{stem}") from None
-    if zone != "Z":
-        hours, minutes = int(zone[1:3]), int(zone[4:6])
-        if hours > 23 or minutes > 59:
-            raise Invalid(f"invalid_{stem}")
-        if hours or minutes:
-            raise Invalid(f"{stem}_not_utc")
-    nine = (fraction or "").ljust(9, "0")
-    micros, nanos = int(nine[:6]), int(nine[6:])
-    delta = base - EPOCH
-    ts_us = (delta.days * 86400 + delta.seconds) * 1_000_000 + micros
-    if nanos:
-        text = f"{prefix}.{nine}Z"
-    elif micros:
-        text = f"{prefix}.{nine[:6]}Z"
-    else:
-        text = f"{prefix}Z"
-    return ts_us, nanos, text
-
-
-def _is_int(x):
-    return isinstance(x, int) and not isinstance(x, bool)
-
-
-def validate(key, value, timestamp_us):
-    """Return (reason, typed) where typed is a dict of the 13 typed values or None."""
-    try:
-        return None, _validate(key, value, timestamp_us)
-    except Invalid as failure:
-        return str(failure), None
+    @cached_property
+    def document(self):
+        try:
+            return json.loads(self.text, parse_constant=int)  # NaN and Infinity are no integers, so they raise
+        except (TypeError, ValueError):
+            return BROKEN
 
+    @cached_property
+    def event(self):
+        return self.document if isinstance(self.document, dict) else {}
 
-def _validate(key, value, timestamp_us):
-    if not isinstance(value, str):
-        raise Invalid("invalid_raw_value_type")
-    try:
-        event = load_strict(value)
-    except ValueError:
-        raise Invalid("invalid_json") from None
-    if not isinstance(event, dict):
-        raise Invalid("json_not_object")
-
-    def string_field(name, stem):
-        if name not in event:
-            raise Invalid(f"missing_{stem}")
-        if not isinstance(event[name], str):
-            raise Invalid(f"invalid_{stem}_type")
-        return event[name]
-
-    event_id = canonical_uuid(string_field("eventId", "event_id"))
-    if event_id is None:
-        raise Invalid("invalid_event_id")
-    event_type = string_field("eventType", "event_type")
-    if event_type not in EVENT_TYPES:
-        raise Invalid("unsupported_event_type")
-    if "eventVersion" not in event:
-        raise Invalid("missing_event_version")
-    if not _is_int(event["eventVersion"]):
-        raise Invalid("invalid_event_version_type")
-    if event["eventVersion"] != 1:
-        raise Invalid("unsupported_event_version")
-    if "occurredAt" not in event:
-        raise Invalid("missing_occurred_at")
-    occurred_us, occurred_ns, occurred_text = parse_instant(event["occurredAt"], "occurred_at")
-    resource_id = canonical_uuid(string_field("resourceId", "resource_id"))
-    if resource_id is None:
-        raise Invalid("invalid_resource_id")
-    if canonical_uuid(key) is None or canonical_uuid(key) != resource_id:
-        raise Invalid("resource_key_mismatch")
-    if timestamp_us is None:
-        raise Invalid("missing_kafka_timestamp")
-    limit = timestamp_us + FIVE_MINUTES_US
-    if occurred_us > limit or (occurred_us == limit and occurred_ns > 0):
-        raise Invalid("occurred_at_after_kafka_timestamp")
-    holder = string_field("holderRef", "holder_ref")
-    if not holder.strip():
-        raise Invalid("empty_holder_ref")
-    if "payload" not in event:
-        raise Invalid("missing_payload")
-    payload = event["payload"]
-    if not isinstance(payload, dict):
-        raise Invalid("invalid_payload_type")
-
-    typed = dict(holdId=None, expiresAt=None, scheduledExpiresAt=None, reason=None, requestedUnits=None, availableUnits=None)
-    canonical_payload = {}
-    if event_type != "RESERVATION_REJECTED":
-        if payload.get("holdId") is None:
-            raise Invalid("missing_holdId")
-        if not isinstance(payload["holdId"], str):
-            raise Invalid("invalid_holdId_type")
-        typed["holdId"] = canonical_uuid(payload["holdId"])
-        if typed["holdId"] is None:
-            raise Invalid("invalid_holdId")
-        canonical_payload["holdId"] = typed["holdId"]
-    if event_type == "RESERVATION_HOLD_CREATED":
-        if "expiresAt" not in payload:
-            raise Invalid("missing_expires_at")
-        typed["expiresAt"], _, canonical_payload["expiresAt"] = parse_instant(payload["expiresAt"], "expires_at")
-    elif event_type == "RESERVATION_EXPIRED":
-        if "scheduledExpiresAt" not in payload:
-            raise Invalid("missing_scheduled_expires_at")
-        typed["scheduledExpiresAt"], _, canonical_payload["scheduledExpiresAt"] = parse_instant(
-            payload["scheduledExpiresAt"], "scheduled_expires_at"
-        )
-    elif event_type == "RESERVATION_REJECTED":
-        if payload.get("reason") != "INSUFFICIENT_AVAILABILITY":
-            raise Invalid("invalid_rejection_reason")
-        if "requestedUnits" not in payload:
-            raise Invalid("missing_requested_units")
-        if not _is_int(payload["requestedUnits"]):
-            raise Invalid("invalid_requested_units_type")
-        if payload["requestedUnits"] != 1:
-            raise Invalid("invalid_requested_units")
-        if "availableUnits" not in payload:
-            raise Invalid("missing_available_units")
-        available = payload["availableUnits"]
-        if not _is_int(available):
-            raise Invalid("invalid_available_units_type")
-        if not -(2**31) <= available <= 2**31 - 1:
-            raise Invalid("available_units_out_of_range")
-        if available > 0:
-            raise Invalid("invalid_available_units")
-        typed.update(reason="INSUFFICIENT_AVAILABILITY", requestedUnits=1, availableUnits=available)
-        canonical_payload.update(reason="INSUFFICIENT_AVAILABILITY", requestedUnits=1, availableUnits=available)
-
-    content = {
-        "eventId": event_id,
-        "eventType": event_type,
-        "eventVersion": 1,
-        "holderRef": holder,
-        "occurredAt": occurred_text,
-        "payload": canonical_payload,
-        "resourceId": resource_id,
+    @cached_property
+    def payload(self):
+        return self.event["payload"] if isinstance(self.event.get("payload"), dict) else {}
+
+    @property
+    def type(self):
+        return self.event.get("eventType")
+
+    @property
+    def too_early(self):
+        occurred = instant_of(self.event.get("occurredAt"))
+        limits = (self.broker_micros, occurred.micros)
+        return None not in limits and (occurred.micros, occurred.nanos) > (self.broker_micros + 300_000_000, 0)
+
+
+def _integer(value):
+    return type(value) is int
+
+
+def _instant_rules(part, name, stem, types=None):
+    """The four reasons of an instant, for all events or those of some types."""
+
+    def when(test):
+        return lambda p: (types is None or p.type in types) and test(getattr(p, part))
+
+    faults = ("invalid_{}_type", "invalid_{}", "{}_not_utc")
+    return {f"missing_{stem}": when(lambda fields: name not in fields)} | {
+        fault.format(stem): when(lambda fields, fault=fault: instant_of(fields.get(name)).fault == fault) for fault in faults
     }
-    typed.update(
-        eventId=event_id,
-        eventType=event_type,
-        eventVersion=1,
-        occurredAt=occurred_us,
-        resourceId=resource_id,
-        holderRef=holder,
-        canonical_json=json.dumps(content, sort_keys=True, separators=(",", ":"), ensure_ascii=False),
-    )
-    return typed
+
+
+RULES = {
+    "invalid_raw_value_type": lambda p: p.text is None,
+    "invalid_json": lambda p: p.document is BROKEN,
+    "json_not_object": lambda p: not isinstance(p.document, dict),
+    "missing_event_id": lambda p: "eventId" not in p.event,
+    "invalid_event_id_type": lambda p: not isinstance(p.event.get("eventId"), str),
+    "invalid_event_id": lambda p: uuid_of(p.event.get("eventId")) is None,
+    "missing_event_type": lambda p: "eventType" not in p.event,
+    "invalid_event_type_type": lambda p: not isinstance(p.type, str),
+    "unsupported_event_type": lambda p: p.type not in C.EVENT_TYPES,
+    "missing_event_version": lambda p: "eventVersion" not in p.event,
+    "invalid_event_version_type": lambda p: not _integer(p.event.get("eventVersion")),
+    "unsupported_event_version": lambda p: p.event.get("eventVersion") != 1,
+    **_instant_rules("event", "occurredAt", "occurred_at"),
+    "missing_resource_id": lambda p: "resourceId" not in p.event,
+    "invalid_resource_id_type": lambda p: not isinstance(p.event.get("resourceId"), str),
+    "invalid_resource_id": lambda p: uuid_of(p.event.get("resourceId")) is None,
+    "resource_key_mismatch": lambda p: uuid_of(p.key) is None or uuid_of(p.key) != uuid_of(p.event.get("resourceId")),
+    "missing_kafka_timestamp": lambda p: p.broker_micros is None,
+    "occurred_at_after_kafka_timestamp": lambda p: p.too_early,
+    "missing_holder_ref": lambda p: "holderRef" not in p.event,
+    "invalid_holder_ref_type": lambda p: not isinstance(p.event.get("holderRef"), str),
+    "empty_holder_ref": lambda p: str(p.event.get("holderRef")).strip() == "",
+    "missing_payload": lambda p: "payload" not in p.event,
+    "invalid_payload_type": lambda p: not isinstance(p.event.get("payload"), dict),
+    "missing_holdId": lambda p: p.type in WITH_HOLD and p.payload.get("holdId") is None,
+    "invalid_holdId_type": lambda p: p.type in WITH_HOLD and not isinstance(p.payload.get("holdId"), str),
+    "invalid_holdId": lambda p: p.type in WITH_HOLD and uuid_of(p.payload.get("holdId")) is None,
+    **_instant_rules("payload", "expiresAt", "expires_at", [C.HOLD_CREATED]),
+    **_instant_rules("payload", "scheduledExpiresAt", "scheduled_expires_at", [C.EXPIRED]),
+    "invalid_rejection_reason": lambda p: p.type == C.REJECTED and p.payload.get("reason") != "INSUFFICIENT_AVAILABILITY",
+    "missing_requested_units": lambda p: p.type == C.REJECTED and "requestedUnits" not in p.payload,
+    "invalid_requested_units_type": lambda p: p.type == C.REJECTED and not _integer(p.payload.get("requestedUnits")),
+    "invalid_requested_units": lambda p: p.type == C.REJECTED and p.payload.get("requestedUnits") != 1,
+    "missing_available_units": lambda p: p.type == C.REJECTED and "availableUnits" not in p.payload,
+    "invalid_available_units_type": lambda p: p.type == C.REJECTED and not _integer(p.payload.get("availableUnits")),
+    "available_units_out_of_range": lambda p: p.type == C.REJECTED and not -(2**31) <= p.payload["availableUnits"] < 2**31,
+    "invalid_available_units": lambda p: p.type == C.REJECTED and p.payload["availableUnits"] > 0,
+}
+
+
+def first_broken(publication, reasons=tuple(RULES)):
+    """The first of the reasons that holds, or None."""
+    return next((reason for reason in reasons if RULES[reason](publication)), None)
+
+
+def typed_values(p):
+    """The typed columns of a valid publication."""
+    own = C.PAYLOAD_FIELDS[p.type]
+    occurred = instant_of(p.event["occurredAt"])
+    ends = {name: instant_of(p.payload[name]) for name in own if name.endswith("At")}
+    payload = {name: p.payload[name] for name in own} | {name: end.text for name, end in ends.items()}
+    if "holdId" in own:
+        payload["holdId"] = uuid_of(payload["holdId"])
+    envelope = {name: p.event[name] for name in ("eventType", "eventVersion", "holderRef")}
+    envelope |= {name: uuid_of(p.event[name]) for name in ("eventId", "resourceId")}
+    content = envelope | {"occurredAt": occurred.text, "payload": payload}
+    text = json.dumps(content, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    absent = dict.fromkeys(name for fields in C.PAYLOAD_FIELDS.values() for name in fields)
+    moments = {"occurredAt": occurred.micros} | {name: end.micros for name, end in ends.items()}
+    return absent | envelope | payload | moments | {"canonical_json": text}
+
+
+def validate(key, value, broker_micros):
+    """The reason for rejection, or None and the typed values."""
+    publication = Publication(key, value, broker_micros)
+    reason = first_broken(publication)
+    return reason, None if reason else typed_values(publication)
