@@ -3,9 +3,11 @@
 In BPE, the tokens of a prefix are settled by its last token alone: the last
 token of a text is the one vocabulary string that ends it and stays next to
 the last token of what stands before it. The distinct words of a batch are
-inserted into a trie, and one depth-first walk carries the last token from
-each node to its children; every word then reads its tokens off the path to
-its node.
+inserted into a trie in sorted order, which visits its nodes depth first: each
+word leaves the branch of the word before it where the two differ. So only one
+branch is held at a time, last tokens pass from each of its nodes to the next,
+and those of a shared prefix are found once. Every word reads its tokens off
+its branch.
 
 ``encode`` gives the ids that the ``tokenizers`` library gives for the whole
 text without added special tokens, and ``decode`` the text that it decodes
@@ -16,9 +18,10 @@ lists decode to an empty text and ids outside the vocabulary to nothing.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tokenizers import Tokenizer
 
-from eventgate.llm.arrays import BLOCK_BYTES
-from eventgate.llm.tokens import LONG_PIECE, PieceTable, Remembered, tokenizer_text
+from eventgate.llm.tokens import PieceTable, Remembered, tokenizer_text
 
+SPACE = "\u0120"  # stands for a space in the vocabulary
 REMEMBERED_PAIRS = 1_000_000
-_END = ""  # the trie key under which a node keeps its word
+GROUP_LETTERS = 4 << 20  # texts encoded together; the more, the more words share their prefixes
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -51,101 +54,86 @@ class TrieEncoder:
         self.model = self.tokenizer.model
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.strings = {token: word for word, token in self.vocabulary.items()}
-        self.longer = defaultdict(list)  # by their last three letters: how long tokens of three letters and more are
-        for word in sorted(self.vocabulary, key=len, reverse=True):
-            if len(word) > 2 and len(word) not in self.longer[word[-3:]][-1:]:
-                self.longer[word[-3:]].append(len(word))
-        self.lengths = Remembered(self._lengths)
+        self.beginnings = {word[:end] for word in self.vocabulary for end in range(len(word) + 1)}
+        self.endings = Remembered(self._endings)
         self.stays: dict[tuple[int, int], bool] = {}
-        self.special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = {token.content: np.int32(number).tobytes() for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.new_pieces: dict[str, bytes] = {}
         self.pieces = PieceTable(lambda piece: self.new_pieces[piece])
 
-    def _lengths(self, ending: str) -> list[int]:
-        """How long the tokens can be that end with these last three letters, or fewer at a word's start."""
-        short = [length for length in (2, 1) if len(ending) >= length and ending[-length:] in self.vocabulary]
-        return self.longer.get(ending, []) + short
+    def _endings(self, text: str) -> list[tuple[int, int, str]]:
+        """All tokens that end the text, longest first, each with its length and the longest ending that a token may go on from."""
+        endings = [text[start:] for start in range(len(text) + 1)]
+        growing = next(ending for ending in endings if ending in self.beginnings)
+        return [(self.vocabulary[ending], len(ending), growing) for ending in endings if ending in self.vocabulary]
 
     def _side_by_side(self, before: int, token: int) -> bool:
         """Whether the tokenizer leaves these two tokens as they are when one follows the other."""
-        known = self.stays.get((before, token))
-        if known is None:
-            text = self.strings[token] if before < 0 else self.strings[before] + self.strings[token]
-            ids = [found.id for found in self.model.tokenize(text)]
-            known = ids == ([token] if before < 0 else [before, token])
-            if len(self.stays) < REMEMBERED_PAIRS:
-                self.stays[before, token] = known
+        text = self.strings[token] if before < 0 else self.strings[before] + self.strings[token]
+        known = [found.id for found in self.model.tokenize(text)] == ([token] if before < 0 else [before, token])
+        if len(self.stays) < REMEMBERED_PAIRS:
+            self.stays[before, token] = known
         return known
 
-    def _last_token(self, word: str, end: int, last: list[tuple[int, int]]) -> tuple[int, int]:
-        """Last token, and its length, of the word's first ``end`` characters; ``last`` has those of all shorter prefixes."""
-        for length in self.lengths[word[max(0, end - 3) : end]]:
-            if length <= end:
-                token = self.vocabulary.get(word[end - length : end])
-                if token is not None and self._side_by_side(last[end - length][0], token):
-                    return token, length
-        raise ValueError(f"the vocabulary has no token for {word[end - 1]!r}")
-
-    @staticmethod
-    def _read_off(last: list[tuple[int, int]], end: int) -> bytes:
-        ids = []
-        while end:
-            token, length = last[end]
-            ids.append(token)
-            end -= length
-        return np.array(ids[::-1], np.int32).tobytes()
+    def _last_token(self, path: list[tuple[int, int, str]], letter: str) -> tuple[int, int, str]:
+        """Last token of the path's word with one more letter, its length, and the ending that a longer token may go on from."""
+        stays = self.stays
+        for found in self.endings[path[-1][2] + letter]:
+            pair = path[-found[1]][0], found[0]
+            if stays[pair] if pair in stays else self._side_by_side(*pair):
+                return found
+        raise ValueError(f"the vocabulary has no token for {letter!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of each distinct word, as the bytes of 32-bit integers."""
-        found, root = {}, {}
-        for word in words:
-            if len(word) > LONG_PIECE:  # shares next to nothing; a chain of nodes would only take memory
-                last = [(-1, 0)]
-                for end in range(1, len(word) + 1):
-                    last.append(self._last_token(word, end, last))
-                found[word] = self._read_off(last, len(word))
-                continue
-            node = root
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[_END] = word
-        last = [(-1, 0)]
-        open_nodes = [(root, "", 0)]
-        while open_nodes:
-            node, prefix, depth = open_nodes.pop()
-            if depth:
-                del last[depth:]
-                last.append(self._last_token(prefix, depth, last))
-            for letter, child in node.items():
-                if letter is _END:
-                    found[child] = self._read_off(last, depth)
-                else:
-                    open_nodes.append((child, prefix + letter, depth + 1))
+        encoded, before, path = {}, "", [(-1, 0, "")]
+        for word in sorted(words):
+            shared = 0
+            for old, new in zip(before, word, strict=False):
+                if old != new:
+                    break
+                shared += 1
+            del path[shared + 1 :]
+            for letter in word[shared:]:
+                path.append(self._last_token(path, letter))
+            ids, end = array("i"), len(word)
+            while end:
+                token, length, _ = path[end]
+                ids.append(token)
+                end -= length
+            ids.reverse()
+            encoded[word], before = ids.tobytes(), word
+        return encoded
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _encode_pieces(self, alone: set[str], after_space: set[str]) -> dict[str, bytes]:
+        """Ids of each piece; to those of ``after_space`` a first space belongs."""
+        # Each space begins a word, so pieces without other white space are cut into words in one go.
+        plain = [piece for piece in after_space if piece.split() == [piece]]
+        together = self._words("".join([" " + piece for piece in plain]))
+        split = {piece: self._words(piece) for piece in alone.union([" " + piece for piece in after_space.difference(plain)])}
+        words = self.encode_words({*together, *chain.from_iterable(split.values())})
+        found = {piece: b"".join([words[word] for word in words_of]) for piece, words_of in split.items()}
+        starts = [k for k, word in enumerate(together) if word[0] == SPACE]
+        for piece, start, end in zip(plain, starts, [*starts[1:], len(together)][: len(starts)], strict=True):
+            found[" " + piece] = b"".join([words[word] for word in together[start:end]])
         return found
 
-    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        split = {piece: [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)] for piece in pieces}
-        words = self.encode_words({word for words in split.values() for word in words})
-        return {piece: b"".join([words[word] for word in words_of]) for piece, words_of in split.items()}
-
-    def _parts(self, text: str) -> list[str]:
-        """Ordinary parts of a text at even places, special strings at odd ones."""
-        return self.special_pattern.split(text) if self.special_pattern else [text]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as the bytes of 32-bit integers."""
-        parts = [self._parts(text) for text in texts]
-        new = set()
-        for text in parts:
-            for part in text[::2]:
-                new.update(self.pieces.unknown(part))
-        self.new_pieces = self._encode_pieces(new)
-        special = {content: np.int32(number).tobytes() for content, number in self.special.items()}
-        return [
-            b"".join([special[part] if k % 2 else b"".join(self.pieces.values(part)) for k, part in enumerate(text)])
-            for text in parts
-        ]
+        # Ordinary parts of a text stand at even places, special strings at odd ones.
+        parts = [self.special_pattern.split(text) if self.special_pattern else [text] for text in texts]
+        cut = [[self.special[part] if k % 2 else self.pieces.cut(part) for k, part in enumerate(text)] for text in parts]
+        ordinary = [pieces for text in cut for pieces in text[::2]]
+        alone = set().union(*[pieces for pieces, _ in ordinary])
+        after_space = set().union(*[pieces for _, pieces in ordinary])
+        self.new_pieces = self._encode_pieces(
+            {piece for piece in alone if piece not in self.pieces.alone}, {piece for piece in after_space if piece not in self.pieces.after_space}
+        )
+        return [b"".join([part if k % 2 else b"".join(self.pieces.look_up(*part)) for k, part in enumerate(text)]) for text in cut]
 
 
 @lru_cache(maxsize=2)
@@ -154,12 +142,12 @@ def _encoder(definition: str) -> TrieEncoder:
 
 
 def _groups(texts: pa.Array) -> Iterator[list[str]]:
-    """Consecutive texts of about a block's size together."""
+    """Consecutive texts of about ``GROUP_LETTERS`` together."""
     group, size = [], 0
     for text in texts:
         group.append(text.as_py() or "")
         size += len(group[-1])
-        if size >= BLOCK_BYTES:
+        if size >= GROUP_LETTERS:
             yield group
             group, size = [], 0
     yield group
@@ -181,18 +169,28 @@ def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     return to_ids.asNondeterministic()(text)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(definition: str) -> pa.Array:
+    """The bytes that each id stands for, and an empty entry at the end."""
+    tokenizer, alphabet = Tokenizer.from_str(definition), byte_alphabet()
+    strings = {number: bytes([alphabet[letter] for letter in word]) for word, number in tokenizer.get_vocab(with_added_tokens=False).items()}
+    strings |= {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return pa.array([strings.get(number, b"") for number in range(max(strings) + 2)], pa.large_binary())
+
+
 def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
     """The text that each array of ids stands for."""
     definition = spark.sparkContext.broadcast(tokenizer_text(tokenizer_file))
 
     @F.arrow_udf(StringType())
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        alphabet = byte_alphabet()
-        table = {number: bytes([alphabet[letter] for letter in word]) for word, number in tokenizer.get_vocab(with_added_tokens=False).items()}
-        table |= {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+        strings = _token_bytes(definition.value)
         for lists in batches:
-            rows = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [] for row in lists)
-            yield pa.array([b"".join([table.get(token, b"") for token in row]).decode("utf-8", "replace") for row in rows], pa.string())
+            ids = lists.flatten().to_numpy(zero_copy_only=False)
+            known = (ids >= 0) & (ids < len(strings))
+            found = strings.take(pa.array(np.where(known, ids, len(strings) - 1)))
+            ends = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])]
+            data = memoryview(found.buffers()[2] or b"")
+            yield pa.array([str(data[start:end], "utf-8", "replace") for start, end in zip(ends, ends[1:], strict=False)], pa.string())
 
     return to_text.asNondeterministic()(ids)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,22 +59,19 @@ class PieceTable:
         self.alone = Remembered(value)
         self.after_space = Remembered(lambda piece: value(" " + piece))
 
-    def values(self, text: str) -> Iterator:
+    @staticmethod
+    def cut(text: str) -> tuple[list[str], list[str]]:
+        """The pieces of a text in order: first those to be taken as they are, then those that follow a space."""
         if _SPACE_IN_RUN.search(text):
-            yield from map(self.alone.__getitem__, _RUNS.findall(text))
-            return
+            return _RUNS.findall(text), []
         first, *rest = text.split(" ")
-        if first:
-            yield self.alone[first]
-        yield from map(self.after_space.__getitem__, rest)
+        return [first] if first else [], rest
 
-    def unknown(self, text: str) -> set[str]:
-        """The pieces of a text whose value is not remembered yet, as ``value`` gets them."""
-        if _SPACE_IN_RUN.search(text):
-            return {run for run in set(_RUNS.findall(text)) if run not in self.alone}
-        first, *rest = text.split(" ")
-        found = {" " + piece for piece in set(rest) if piece not in self.after_space}
-        return found | {first} if first and first not in self.alone else found
+    def look_up(self, alone: list[str], after_space: list[str]) -> Iterator:
+        return chain(map(self.alone.__getitem__, alone), map(self.after_space.__getitem__, after_space))
+
+    def values(self, text: str) -> Iterator:
+        return self.look_up(*self.cut(text))
 
 
 def tokenizer_text(path: str) -> str:

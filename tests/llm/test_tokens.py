@@ -37,6 +37,15 @@ def test_counts_ids_and_decoded_texts_equal_the_library(spark):
         assert found[i].decoded == tokenizer.decode(wanted, skip_special_tokens=False)
 
 
+def test_decoding_null_empty_and_unknown_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    a = Tokenizer.from_file(path).encode("a").ids[0]
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [a, -1, 10**9, a])], "k long, ids array<int>").coalesce(1)
+    found = rows.select("k", bpe.decode(spark, F.col("ids"), path).alias("text")).orderBy("k").collect()
+    assert [row.text for row in found] == ["", "", "aa"]
+    assert rows.limit(0).select(bpe.decode(spark, F.col("ids"), path)).collect() == []
+
+
 def test_pieces_hold_every_id_and_fill_sequences_without_gaps(spark):
     rows = odd_texts(2)
     path, _, expected = library("word_bpe_49k.json", rows)
