@@ -4,7 +4,7 @@
 result under the shared checkpoint location; classification and the history
 lookup then read that staged table (only the columns each step needs). The
 history is pruned to the batch's event ids with a broadcast semi-join when the
-number of ids is under a checked limit, and joined in full otherwise. The
+measured size of the ids is under a limit, and joined in full otherwise. The
 classified rows are staged too (cutting the lineage, so both writes see the
 same classification even though the first write changes the history the
 plan was built on), and their two parts are inserted with insert-only merges keyed by ``eventId``
@@ -25,12 +25,9 @@ from pyspark.sql import functions as F
 from eventgate import contract as C
 from eventgate.operators.classify import classify, new_quarantine, newly_accepted
 from eventgate.operators.strict import strict_validate
+from eventgate.plans.steps import BROADCAST_MAX_BYTES, broadcast_if_small
 from eventgate.session import scratch_dir
-from eventgate.sources.tables import history_scan, insert_only_merge, remove_tree
-
-# Largest number of batch event ids broadcast to prune the history before the join
-# (about 40 bytes each); above it the full history takes part in a shuffle join.
-HISTORY_PRUNE_MAX_IDS = 2_000_000
+from eventgate.sources.tables import PARQUET, TableFormat, history_scan, insert_only_merge, remove_tree
 
 
 @dataclass(frozen=True)
@@ -45,18 +42,16 @@ def classify_batch(batch: DataFrame, history: DataFrame | None) -> tuple[DataFra
     return newly_accepted(classified), new_quarantine(classified)
 
 
-def batch_history(history: DataFrame, validated: DataFrame, max_ids: int = HISTORY_PRUNE_MAX_IDS) -> DataFrame:
+def batch_history(history: DataFrame, validated: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """The part of ``history`` that can matter for this batch.
 
-    The batch's distinct valid ids are counted first; only when they fit under
-    ``max_ids`` are they broadcast to filter the history on the map side, so
+    The batch's distinct valid ids are measured first; only when they fit under
+    ``max_bytes`` are they broadcast to filter the history on the map side, so
     the history is never shuffled in full for a small batch and the broadcast
     never grows with the data.
     """
-    ids = validated.filter(F.col("valid")).select("eventId").distinct()
-    if ids.count() > max_ids:
-        return history
-    return history.join(F.broadcast(ids), "eventId", "left_semi")
+    ids = broadcast_if_small(validated.filter(F.col("valid")).select("eventId").distinct(), max_bytes)
+    return history if ids is None else history.join(ids, "eventId", "left_semi")
 
 
 def _stage_table(df: DataFrame, folder: str) -> DataFrame:
@@ -69,6 +64,7 @@ def process_batch(
     accepted_path: str,
     quarantine_path: str,
     *,
+    stored_as: TableFormat = PARQUET,
     after_accepted_write: Callable[[], None] | None = None,
 ) -> BatchOutcome:
     """Validate and classify ``batch`` against the accepted table, then insert both outputs.
@@ -81,23 +77,23 @@ def process_batch(
     folder = scratch_dir(spark, "acceptance-batch")
     try:
         validated = _stage_table(strict_validate(batch), f"{folder}/validated")
-        history = batch_history(history_scan(spark, accepted_path), validated)
+        history = batch_history(history_scan(spark, accepted_path, stored_as), validated)
         classified = classify(validated, history, keep=lambda reference: _stage_table(reference, f"{folder}/reference"))
         # Classified once; both outputs are read from the result.
         classified = _stage_table(classified.filter(F.col("disposition") != C.REPEAT), f"{folder}/classified")
         staged_accepted, staged_quarantine = newly_accepted(classified), new_quarantine(classified)
-        accepted_written = insert_only_merge(staged_accepted, accepted_path, ["eventId"], C.ACCEPTED_COLUMNS)
+        accepted_written = insert_only_merge(staged_accepted, accepted_path, ["eventId"], C.ACCEPTED_COLUMNS, stored_as)
         if after_accepted_write is not None:
             after_accepted_write()
         quarantine_written = insert_only_merge(
-            staged_quarantine, quarantine_path, ["quarantine_key"], C.QUARANTINE_COLUMNS
+            staged_quarantine, quarantine_path, ["quarantine_key"], C.QUARANTINE_COLUMNS, stored_as
         )
     finally:
         remove_tree(spark, folder)
     return BatchOutcome(accepted_written, quarantine_written)
 
 
-def full_replay(raw: DataFrame, accepted_path: str, quarantine_path: str) -> BatchOutcome:
+def full_replay(raw: DataFrame, accepted_path: str, quarantine_path: str, stored_as: TableFormat = PARQUET) -> BatchOutcome:
     """Rebuild accepted events and quarantine from the whole raw table into new locations.
 
     The locations must not hold tables yet; the live tables are never touched.
@@ -106,7 +102,7 @@ def full_replay(raw: DataFrame, accepted_path: str, quarantine_path: str) -> Bat
     for path in (accepted_path, quarantine_path):
         if _exists(spark, path):
             raise RuntimeError(f"{path} already holds a table; full replay writes to new locations only")
-    return process_batch(raw, accepted_path, quarantine_path)
+    return process_batch(raw, accepted_path, quarantine_path, stored_as=stored_as)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from eventgate.session import scratch_dir
 
 SPREAD_MAX_BYTES = 1 << 30
+# Keys are broadcast up to this size, counting their text and a fixed part for each row.
+BROADCAST_MAX_BYTES = 128 << 20
+_ROW_BYTES = 64
 
 
 def evaluated(df: DataFrame) -> DataFrame:
@@ -39,6 +42,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if estimated <= SPREAD_MAX_BYTES else df
 
 
+def broadcast_if_small(keys: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame | None:
+    """``keys`` marked for broadcast, or None when their measured size is over the limit."""
+    text = F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in keys.columns])
+    size = keys.agg(F.sum(F.octet_length(text) + _ROW_BYTES)).first()[0] or 0
+    return F.broadcast(keys) if size <= max_bytes else None
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint location and read back, for work that several branches use."""
     folder = scratch_dir(df.sparkSession, name)

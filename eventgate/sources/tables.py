@@ -1,40 +1,74 @@
 """Table presence, history reads and the insert-only writer.
 
-Tables are Parquet directories. A table is *absent* when its path does not
-exist and *empty* when it exists but holds no committed data; only those two
+A table is a folder in a format that Spark can read and append to, Parquet
+unless a :class:`TableFormat` says otherwise. It is *absent* when its path does
+not exist and *empty* when it exists but holds no committed data; only those two
 states count as "no table". Any other read failure propagates, because
 treating an unreadable history as empty would accept duplicates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from eventgate import contract as C
-
-_NO_TABLE_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-# Largest number of source keys broadcast to prune the target's keys before the
-# anti-join; above it the target's keys take part in a shuffle join.
-MERGE_PRUNE_MAX_KEYS = 2_000_000
+from eventgate.plans.steps import broadcast_if_small
+
+# Spark's and Delta Lake's error conditions for a path without a committed table.
+_NO_TABLE_CONDITIONS = (
+    "PATH_NOT_FOUND",
+    "UNABLE_TO_INFER_SCHEMA",
+    "DELTA_MISSING_DELTA_TABLE",
+    "DELTA_PATH_DOES_NOT_EXIST",
+    "DELTA_SCHEMA_NOT_SET",
+    "DELTA_TABLE_NOT_FOUND",
+)
 
 # What the history scan returns, as SQL over a view named accepted_events.
 ACCEPTED_HISTORY_SQL = "SELECT eventId, canonical_json FROM accepted_events"
 
 
+@dataclass(frozen=True)
+class TableFormat:
+    """How tables are stored: Spark's name of the format, and options for reading and writing."""
+
+    name: str = "parquet"
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def merges(self) -> bool:
+        """Whether the format has atomic merges, and keeps its tables' schemas itself."""
+        return self.name == "delta"
+
+    def load(self, reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+        """The columns of ``schema`` from the table at ``path``, as a batch or a stream."""
+        reader = reader.format(self.name).options(**self.read_options)
+        return (reader if self.merges else reader.schema(schema)).load(path).select(*schema.names)
+
+    def append(self, rows: DataFrame, path: str) -> None:
+        rows.write.format(self.name).options(**self.write_options).mode("append").save(path)
+
+
+PARQUET = TableFormat()
+
+
 def _no_table(error: AnalysisException) -> bool:
     condition = error.getCondition() or ""
     return condition in _NO_TABLE_CONDITIONS
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
+def is_committed(spark: SparkSession, path: str, stored_as: TableFormat = PARQUET) -> bool:
     """True when ``path`` holds a readable table with at least one commit."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(stored_as.name).options(**stored_as.read_options).load(path).schema
     except AnalysisException as error:
         if _no_table(error):
             return False
@@ -42,54 +76,64 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def require_committed(spark: SparkSession, path: str) -> None:
-    if not is_committed(spark, path):
+def require_committed(spark: SparkSession, path: str, stored_as: TableFormat = PARQUET) -> None:
+    if not is_committed(spark, path, stored_as):
         raise RuntimeError(f"No committed table exists at {path}; refusing to start")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: StructType, stored_as: TableFormat = PARQUET) -> DataFrame | None:
     """The table at ``path`` with a declared schema, or None when absent or empty."""
-    if not is_committed(spark, path):
+    if not is_committed(spark, path, stored_as):
         return None
-    return spark.read.schema(schema).parquet(path)
+    return stored_as.load(spark.read, path, schema)
 
 
-def history_scan(spark: SparkSession, accepted_path: str) -> DataFrame:
+def history_scan(spark: SparkSession, accepted_path: str, stored_as: TableFormat = PARQUET) -> DataFrame:
     """``eventId`` and ``canonical_json`` of every accepted event; empty when there is no table.
 
     Only the two columns are read from the files.
     """
-    table = read_table(spark, accepted_path, C.ACCEPTED_SCHEMA)
+    table = read_table(spark, accepted_path, C.ACCEPTED_SCHEMA, stored_as)
     if table is None:
         return spark.createDataFrame([], "eventId string, canonical_json string")
     return table.select("eventId", "canonical_json")
 
 
-def insert_only_merge(source: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str]) -> bool:
+def merge_statement(path: str, keys: Sequence[str]) -> str:
+    """SQL that inserts the rows of ``{rows}`` whose key the Delta table at ``path`` does not have."""
+    same_key = " AND ".join(f"stored.`{key}` = new.`{key}`" for key in keys)
+    return f"MERGE INTO delta.`{path}` AS stored USING {{rows}} AS new ON {same_key} WHEN NOT MATCHED THEN INSERT *"
+
+
+def insert_only_merge(source: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str], stored_as: TableFormat = PARQUET) -> bool:
     """Append the rows of ``source`` whose key is absent from the table at ``path``.
 
     Stored rows are never updated or deleted. The source is not deduplicated.
     An empty source writes nothing and creates no table. Returns whether
-    anything was written. The anti-join is evaluated inside the write job, so
+    anything was written; where the format merges by itself, whether there was
+    anything to merge. The anti-join is evaluated inside the write job, so
     ``source`` must be stable (a staged table, not a lazily re-read one).
-    When the source is small (counted, under ``MERGE_PRUNE_MAX_KEYS``), its
-    keys are broadcast to prune the target's keys on the map side, so a large
-    target is not shuffled for a small insert.
+    When the source's keys are small (measured in bytes), they are broadcast to
+    prune the target's keys on the map side, so a large target is not shuffled
+    for a small insert.
     """
     spark = source.sparkSession
     rows = source.select(*columns)
-    source_rows = rows.count()
-    if source_rows == 0:
+    if rows.isEmpty():
         return False
-    target = read_table(spark, path, StructType([rows.schema[c] for c in columns]))
+    target = read_table(spark, path, StructType([rows.schema[c] for c in columns]), stored_as)
+    if target is not None and stored_as.merges:
+        spark.sql(merge_statement(path, keys), rows=rows)
+        return True
     if target is not None:
         stored_keys = target.select(*keys)
-        if source_rows <= MERGE_PRUNE_MAX_KEYS:
-            stored_keys = stored_keys.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+        new_keys = broadcast_if_small(rows.select(*keys).distinct())
+        if new_keys is not None:
+            stored_keys = stored_keys.join(new_keys, list(keys), "left_semi")
         rows = rows.join(stored_keys, list(keys), "left_anti").select(*columns)
         if rows.isEmpty():
             return False
-    rows.write.mode("append").parquet(path)
+    stored_as.append(rows, path)
     return True
 
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-* Raw landing: broker records to the append-only raw table. The Parquet file
-  sink commits each micro-batch once through its metadata log, so a retried
+* Raw landing: broker records to the append-only raw table. The file sink
+  commits each micro-batch once through its metadata log, so a retried
   batch is not written twice; the checkpoint keeps source offsets.
 * Event acceptance: the raw table, as a stream, into the accepted-events and
   quarantine tables through :func:`eventgate.plans.acceptance.process_batch`
@@ -29,6 +29,7 @@ from eventgate.operators.lenient import lenient_validate
 from eventgate.operators.metrics import invalid_events, window_metrics
 from eventgate.plans.acceptance import process_batch
 from eventgate.sources.raw import raw_projection, raw_table_stream, topic_stream
+from eventgate.sources.tables import PARQUET, TableFormat
 
 logger = logging.getLogger(__name__)
 
@@ -38,12 +39,13 @@ def _with_trigger(writer, trigger: dict | None):
 
 
 def start_raw_landing(
-    records: DataFrame, raw_path: str, checkpoint_path: str, trigger: dict | None = None
+    records: DataFrame, raw_path: str, checkpoint_path: str, trigger: dict | None = None, stored_as: TableFormat = PARQUET
 ) -> StreamingQuery:
     """Append every broker record, projected to the raw columns, to the raw table."""
     writer = (
         raw_projection(records)
-        .writeStream.format("parquet")
+        .writeStream.format(stored_as.name)
+        .options(**stored_as.write_options)
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)
     )
@@ -59,6 +61,7 @@ def run_raw_landing(
     *,
     starting_offsets: str = "latest",
     trigger: dict | None = None,
+    stored_as: TableFormat = PARQUET,
 ) -> None:
     """Land one broker topic in the raw table until the query stops; log and re-raise a failure.
 
@@ -66,7 +69,7 @@ def run_raw_landing(
     resumes after the last committed record.
     """
     records = topic_stream(spark, bootstrap_servers, topic, starting_offsets)
-    query = start_raw_landing(records, raw_path, checkpoint_path, trigger)
+    query = start_raw_landing(records, raw_path, checkpoint_path, trigger, stored_as)
     try:
         query.awaitTermination()
     except Exception:
@@ -86,15 +89,16 @@ def start_event_acceptance(
     *,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    stored_as: TableFormat = PARQUET,
 ) -> StreamingQuery:
     """Stream the raw table into the accepted-events and quarantine tables.
 
     Refuses to start when the raw table has no commit yet.
     """
-    source = raw_table_stream(spark, raw_path, max_files_per_trigger)
+    source = raw_table_stream(spark, raw_path, max_files_per_trigger, stored_as)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, accepted_path, quarantine_path)
+        process_batch(batch, accepted_path, quarantine_path, stored_as=stored_as)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     return _with_trigger(writer, trigger).start()
@@ -109,6 +113,7 @@ def run_event_acceptance(
     *,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    stored_as: TableFormat = PARQUET,
 ) -> None:
     """Run acceptance until its query stops; log and re-raise a failure.
 
@@ -117,7 +122,7 @@ def run_event_acceptance(
     """
     query = start_event_acceptance(
         spark, raw_path, accepted_path, quarantine_path, checkpoint_path,
-        max_files_per_trigger=max_files_per_trigger, trigger=trigger,
+        max_files_per_trigger=max_files_per_trigger, trigger=trigger, stored_as=stored_as,
     )
     supervise([query])
 
@@ -134,12 +139,13 @@ def metrics_stream(lenient: DataFrame, watermark_delay: str = C.WATERMARK_DELAY)
 
 
 def start_metrics(
-    lenient: DataFrame, metrics_path: str, checkpoint_path: str, trigger: dict | None = None
+    lenient: DataFrame, metrics_path: str, checkpoint_path: str, trigger: dict | None = None, stored_as: TableFormat = PARQUET
 ) -> StreamingQuery:
     """Append each closed window of the metrics stream once to the metrics table."""
     writer = (
         metrics_stream(lenient)
-        .writeStream.format("parquet")
+        .writeStream.format(stored_as.name)
+        .options(**stored_as.write_options)
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)
     )
@@ -199,10 +205,11 @@ def run_metrics_pipeline(
     monitor_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    stored_as: TableFormat = PARQUET,
 ) -> None:
     """Run the metrics query and the invalid monitor together until both end or one fails."""
-    lenient = lenient_validate(raw_table_stream(spark, raw_path, max_files_per_trigger))
-    queries = [start_metrics(lenient, metrics_path, checkpoint_path, trigger)]
+    lenient = lenient_validate(raw_table_stream(spark, raw_path, max_files_per_trigger, stored_as))
+    queries = [start_metrics(lenient, metrics_path, checkpoint_path, trigger, stored_as)]
     try:
         queries.append(start_invalid_monitor(lenient, monitor_format, monitor_path, monitor_options, trigger))
     except Exception:

@@ -30,7 +30,7 @@ def test_history_pruning_gives_the_same_classification(spark):
     history = spark.read.parquet(f"{data_dir('sf0.01')}/accepted_events.parquet")
     validated = strict_validate(raw)
     pruned = batch_history(history, validated)
-    unpruned = batch_history(history, validated, max_ids=0)
+    unpruned = batch_history(history, validated, max_bytes=0)
     assert unpruned is history
     assert pruned.count() < history.count()
 
