@@ -1,10 +1,13 @@
 """License notices in documents, found even when slightly altered.
 
-Each notice template is reduced to winnowed fingerprints: hashes of short word
-runs, of which the smallest in every window is kept. An inverted index from
-fingerprint to template position picks the candidate places in a text, and a
-sequence alignment in a narrow band around each place measures how much of the
-template is there and where it begins and ends.
+A notice may lack a fifth of its template's words, so of any set of words larger
+than that fifth at least one is there. Each template is indexed by such a set of
+its rarer words, which picks the candidate places in a text. A sequence alignment
+in a narrow band around each place measures how much of the template is there and
+where it begins and ends.
+
+Names, variants and version numbers tell licenses apart. They must be the same in
+the text as in the template, however much of the rest agrees.
 
 Words are compared without case and punctuation. NULL and empty texts have no
 notices; an empty table gives an empty result.
@@ -12,8 +15,10 @@ notices; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +26,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from eventgate.llm.arrays import PUNCTUATION, TextBlock, ngram_hashes, text_blocks
+from eventgate.llm.arrays import PUNCTUATION, TextBlock, text_blocks
 
-GRAM_WORDS = 3
-WINDOW = 2
 MIN_COVERAGE = 0.8
+# Words that tell one license from another; a zero says nothing, as version 2 is version 2.0.
+NAMES = (
+    "affero agpl apache artistic boost bsd cc0 cddl eclipse epl eupl gpl isc lesser lgpl library mit mozilla mpl "
+    "nc nd noncommercial noderivatives noderivs sa sharealike unlicense wtfpl zlib"
+).split()
+VERSIONS = {word: word[-1] for k in range(1, 10) for word in (f"{k}", f"v{k}")}
+# Words too frequent in any text to look for first.
+FREQUENT = frozenset("a above all and any are as at be by following for free from in is it may no not of on or other person that the this to under use with without you".split())
 
 # Notices as their publishers word them, by SPDX identifier.
 NOTICES = {
@@ -69,20 +80,6 @@ NOTICE_TYPE = StructType(
 )
 
 
-def winnow(grams: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Which hashes are the smallest of some window of neighbours in the same group."""
-    kept = np.zeros(len(grams), bool)
-    for shift in range(1 - WINDOW, 1):  # the window that begins this far from each hash
-        smallest = np.ones(len(grams), bool)
-        for step in range(shift, shift + WINDOW):
-            other = np.arange(len(grams)) + step
-            inside = (other >= 0) & (other < len(grams))
-            inside[inside] = group[other[inside]] == group[inside]
-            smallest[inside] &= grams[inside] <= grams[other[inside]]
-        kept |= smallest
-    return kept
-
-
 def align(template: np.ndarray, words: np.ndarray, diagonal: int) -> tuple[int, int, int]:
     """Matched words of the template, and the first and last word matched, near ``diagonal``.
 
@@ -107,52 +104,87 @@ def align(template: np.ndarray, words: np.ndarray, diagonal: int) -> tuple[int,
     return best[1:]
 
 
+def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    lowered = block.lowered()
+    begin, end, text = lowered.words(PUNCTUATION)
+    return lowered.hashes(begin, end), text, begin, end
+
+
+def _hashes(text: str) -> np.ndarray:
+    return _words(next(text_blocks(pa.array([text]))))[0]
+
+
+_TELLING = dict(zip(_hashes(" ".join([*NAMES, *VERSIONS])).tolist(), [*NAMES, *VERSIONS.values()], strict=True))
+
+
+def _telling(words: np.ndarray) -> tuple[list[str], list[str]]:
+    """Names and version numbers among the words."""
+    told = sorted(_TELLING[word] for word in words.tolist() if word in _TELLING)
+    return [word for word in told if not word.isdigit()], [word for word in told if word.isdigit()]
+
+
+@dataclass
+class Template:
+    license: str
+    words: np.ndarray
+    needed: int
+
+    def __post_init__(self):
+        self.distinct = frozenset(self.words.tolist())
+        self.distinct_needed = self.needed - (len(self.words) - len(self.distinct))
+        self.names, self.versions = _telling(self.words)
+
+    def agrees(self, words: np.ndarray) -> bool:
+        """Whether the words name the same license; without a version in the template, numbers only count clauses."""
+        names, versions = _telling(words)
+        return names == self.names and (versions == self.versions or not self.versions)
+
+
 class NoticeIndex:
-    def __init__(self, notices: Mapping[str, tuple[str, ...]]):
+    def __init__(self, notices: Mapping[str, tuple[str, ...]], min_coverage: float):
         self.templates, self.places = [], defaultdict(list)
         for name, texts in notices.items():
-            for block in text_blocks(pa.array(texts), block_bytes=1):
-                words, text, _, _ = self._words(block)
-                grams, first = ngram_hashes(words, text, GRAM_WORDS)
-                for k in np.flatnonzero(winnow(grams, text[first])):
-                    self.places[int(grams[k])].append((len(self.templates), int(first[k])))
-                self.templates.append((name, words))
-        self.fingerprints = np.array(sorted(self.places), np.uint64)
-
-    @staticmethod
-    def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        lowered = block.lowered()
-        begin, end, text = lowered.words(PUNCTUATION)
-        return lowered.hashes(begin, end), text, begin, end
-
-    def find(self, block: TextBlock, min_coverage: float) -> list[list[dict]]:
+            for text in texts:
+                spelled = "".join(letter if letter.isalnum() else " " for letter in text.lower()).split()
+                template = Template(name, _hashes(text), math.ceil(min_coverage * len(spelled) - 1e-9))
+                rarest = sorted(range(len(spelled)), key=lambda k: (spelled[k] not in NAMES, spelled[k] in FREQUENT, -len(spelled[k])))
+                for k in rarest[: len(spelled) - template.needed + 1]:
+                    self.places[int(template.words[k])].append((len(self.templates), k))
+                self.templates.append(template)
+        self.anchors = np.array(sorted(self.places), np.uint64)
+
+    def find(self, block: TextBlock) -> list[list[dict]]:
         """Notices in each text of the block, in order; of overlapping ones the longest match stays."""
-        words, text, begin, end = self._words(block)
-        grams, first = ngram_hashes(words, text, GRAM_WORDS)
+        words, text, begin, end = _words(block)
         found: list[list[dict]] = [[] for _ in range(block.texts)]
-        known = self.fingerprints[np.minimum(np.searchsorted(self.fingerprints, grams), len(self.fingerprints) - 1)] == grams
-        hits = np.flatnonzero(known & winnow(grams, text[first]))
-        matches = defaultdict(set)
+        hits = np.flatnonzero(self.anchors[np.minimum(np.searchsorted(self.anchors, words), len(self.anchors) - 1)] == words)
+        matches, tried = defaultdict(set), set()
         for k in hits.tolist():
-            number = int(text[first[k]])
-            low, high = np.searchsorted(text, [number, number + 1])
-            for template, place in self.places[int(grams[k])]:
-                name, expected = self.templates[template]
-                spare = 4 + len(expected) // 5
-                low_near = max(low, first[k] - place - spare)
-                near = words[low_near : min(high, first[k] - place + len(expected) + spare)]
-                matched, start, last = align(expected, near, int(first[k] - place - low_near))
-                if matched >= min_coverage * len(expected):
-                    matches[number].add((matched, int(low_near + start), int(low_near + last), name, matched / len(expected)))
+            number = int(text[k])
+            low, high = np.searchsorted(text, [number, number + 1]).tolist()
+            for which, place in self.places[int(words[k])]:
+                if (which, k - place) in tried:
+                    continue
+                template = self.templates[which]
+                length = len(template.words)
+                spare = 4 + length // 5
+                low_near = max(low, k - place - spare)
+                near = words[low_near : min(high, k - place + length + spare)]
+                if len(template.distinct.intersection(near.tolist())) < template.distinct_needed:
+                    continue
+                tried.add((which, k - place))
+                matched, start, last = align(template.words, near, k - place - low_near)
+                if matched >= template.needed and template.agrees(near[start : last + 1]):
+                    matches[number].add((-matched, -matched / length, low_near + start, low_near + last, template.license))
         characters = block.char_counts() if matches else None
         for number, spans in matches.items():
             taken: list[tuple[int, int]] = []
-            for _, start, last, name, coverage in sorted(spans, key=lambda span: (-span[0], span[1:])):
+            for _, coverage, start, last, name in sorted(spans):
                 if all(last < other_start or start > other_last for other_start, other_last in taken):
                     taken.append((start, last))
                     offset = characters[block.starts[number]]
                     found[number].append(
-                        {"license": name, "start": int(characters[begin[start]] - offset), "end": int(characters[end[last]] - offset), "coverage": coverage}
+                        {"license": name, "start": int(characters[begin[start]] - offset), "end": int(characters[end[last]] - offset), "coverage": -coverage}
                     )
             found[number].sort(key=lambda notice: notice["start"])
         return found
@@ -160,12 +192,12 @@ class NoticeIndex:
 
 def find_notices(text: Column, notices: Mapping[str, tuple[str, ...]] = NOTICES, min_coverage: float = MIN_COVERAGE) -> Column:
     """An array of the license notices in each text: license, character span and share of the template matched."""
-    index = NoticeIndex(notices)
+    index = NoticeIndex(notices, min_coverage)
     row_type = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("coverage", pa.float64())]))
 
     @F.arrow_udf(ArrayType(NOTICE_TYPE, False))
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([row for block in text_blocks(texts) for row in index.find(block, min_coverage)], row_type)
+            yield pa.array([row for block in text_blocks(texts) for row in index.find(block)], row_type)
 
     return find.asNondeterministic()(text)
