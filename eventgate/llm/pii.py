@@ -4,7 +4,9 @@ Plain identifiers are found by pattern in the text as it stands. Then
 look-alike letters, spelled-out digits and written-out "at" and "dot" are
 rewritten to what they stand for, with a map from each rewritten place back to
 the source, and the same patterns run again. What only appears after rewriting
-is added, as a span of the source text, unless it overlaps a plain span.
+is added, as a span of the source text, unless it lies within a plain span. One
+that reaches beyond a plain span stands beside it: of an address that is disguised
+in part, the plain patterns may find only the rest.
 
 Spans count characters, the end excluded. NULL and empty texts have no spans.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -123,6 +126,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     rewritten, stretches = (text, []) if text.isascii() and not _HINT.search(text) else undisguise(text)
     if rewritten != text:
         taken = sorted((start, end) for _, start, end in plain)
+        reach = list(accumulate((end for _, end in taken), max))
         begins = [stretch[0] for stretch in stretches]
         for kind, start, end in plain_spans(rewritten):
             source = []
@@ -131,8 +135,8 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
                 same_length = finish - begin == source_finish - source_begin
                 source.append(source_begin + position - begin + side - 2 if same_length else stretch[side])
             begin, finish = source
-            before = taken[: bisect_right(taken, (finish,))]
-            if text[begin:finish] != rewritten[start:end] and not any(other_end > begin for _, other_end in before):
+            before = bisect_right(taken, (begin, len(text)))
+            if text[begin:finish] != rewritten[start:end] and not (before and reach[before - 1] >= finish):
                 found.append((kind, begin, finish, True))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1], span[2]))
 
