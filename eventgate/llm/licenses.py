@@ -7,7 +7,8 @@ in a narrow band around each place measures how much of the template is there an
 where it begins and ends.
 
 Names, variants and version numbers tell licenses apart. They must be the same in
-the text as in the template, however much of the rest agrees.
+the text as in the template, however much of the rest agrees. A license that has
+several versions is reported only where its notice gives one.
 
 Words are compared without case and punctuation. NULL and empty texts have no
 notices; an empty table gives an empty result.
@@ -38,37 +39,136 @@ VERSIONS = {word: word[-1] for k in range(1, 10) for word in (f"{k}", f"v{k}")}
 # Words too frequent in any text to look for first.
 FREQUENT = frozenset("a above all and any are as at be by following for free from in is it may no not of on or other person that the this to under use with without you".split())
 
-# Notices as their publishers word them, by SPDX identifier.
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met"
+)
+_BSD_CLAUSES = (
+    f"{_BSD_TERMS}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+_ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _under(*names: str) -> tuple[str, ...]:
+    """Short notices that give a license by name."""
+    return tuple(f"{verb} under the {name}" for name in names for verb in ("Licensed", "Released"))
+
+
+def _gnu(kind: str, short: str, version: str) -> tuple[str, ...]:
+    title = f"GNU {kind}General Public License"
+    return (
+        *_under(f"{title}, version {version}", f"{title} v{version}", f"{short} version {version}", f"{short} v{version}", f"GNU {short} v{version}", f"{short}v{version}"),
+        *(_under(f"GNU {kind}GPL v{version}") if kind else ()),
+        f"you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation, "
+        f"either version {version} of the License, or (at your option) any later version.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"you can redistribute it and/or modify it under the terms of the {title} version {version} as published by the Free Software Foundation",
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    parts = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    notices = {}
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            title = "-".join(parts[part] for part in kind.split("-"))
+            if version != "4.0":
+                title = title.replace("NoDerivatives", "NoDerivs")
+            scope = {"4.0": "International ", "3.0": "Unported "}.get(version, "")
+            notices[f"CC-{kind}-{version}"] = (
+                f"Licensed under CC {kind} {version}.",
+                f"licensed under a Creative Commons {title} {version} {scope}License",
+                f"creativecommons.org/licenses/{kind.lower()}/{version}",
+            )
+    return notices
+
+
+# Notices as their publishers word them, by SPDX identifier. Names of the GNU licenses hold for "only" and "or later" alike.
 NOTICES = {
+    "LicenseRef-All-Rights-Reserved": (
+        "All rights reserved.",
+        "All rights are reserved.",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+        "Tutti i diritti riservati",
+        "Todos os direitos reservados",
+        "Alle rechten voorbehouden",
+        "may be reproduced, distributed, or transmitted in any form or by any means without the prior written permission of the publisher",
+    ),
     "MIT": (
-        "Released under the MIT License.",
+        *_under("MIT License"),
+        "Licensed under MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
+    "MIT-0": ("Licensed under MIT-0", *_under("MIT No Attribution License")),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
+        *_under("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+        "Licensed under Apache 2.0",
         'you may not use this file except in compliance with the License. You may obtain a copy of the License at '
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "GPL-3.0": (
-        "licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "Apache-1.1": _under("Apache Software License, Version 1.1", "Apache License 1.1"),
+    **{f"GPL-{version}.0": _gnu("", "GPL", version) for version in "123"},
+    "LGPL-2.0": _gnu("Library ", "LGPL", "2"),
+    "LGPL-2.1": _gnu("Lesser ", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "LGPL", "3"),
+    "AGPL-3.0": _gnu("Affero ", "AGPL", "3"),
+    "BSD-2-Clause OR BSD-3-Clause": (_BSD_TERMS, *_under("BSD License")),
+    "BSD-2-Clause": (_BSD_CLAUSES, *_under("BSD 2-Clause License", "Simplified BSD License")),
+    "BSD-3-Clause": (f"{_BSD_CLAUSES} {_BSD_NAMES_CLAUSE}", _BSD_NAMES_CLAUSE, *_under("BSD 3-Clause License", "New BSD License", "Modified BSD License")),
+    "BSD-4-Clause": (
+        f"{_BSD_CLAUSES} All advertising materials mentioning features or use of this software must display the following acknowledgement",
+        *_under("BSD 4-Clause License", "Original BSD License"),
+    ),
+    "0BSD": (f'{_ISC_GRANT}. THE SOFTWARE IS PROVIDED "AS IS"', *_under("Zero-Clause BSD License")),
+    "ISC": (
+        f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.",
+        *_under("ISC License"),
+    ),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1", *_under("Mozilla Public License 1.1", "MPL 1.1")),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        *_under("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    ),
+    **{
+        f"EPL-{version}": (
+            f"made available under the terms of the Eclipse Public License v{version}",
+            f"made available under the terms of the Eclipse Public License {version}",
+            *_under(f"Eclipse Public License, version {version}", f"Eclipse Public License {version}", f"EPL {version}"),
+        )
+        for version in ("1.0", "2.0")
+    },
+    "Unlicense": ("This is free and unencumbered software released into the public domain.", *_under("Unlicense")),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0",
+        *_under("CC0 1.0 Universal license"),
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "creativecommons.org/publicdomain/zero/1.0",
     ),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2",),
-    "LGPL-3.0": ("licensed under the GNU Lesser General Public License, version 3",),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
-        "derived from this software without specific prior written permission.",
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.", *_under("Boost Software License 1.0")),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions",
+        *_under("zlib License"),
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "Artistic-2.0": _under("Artistic License 2.0"),
+    "CDDL-1.0": ("subject to the terms of the Common Development and Distribution License, Version 1.0", *_under("CDDL 1.0")),
+    "EUPL-1.2": ("Licensed under the EUPL, Version 1.2", "Licensed under the European Union Public Licence 1.2"),
+    "OFL-1.1": ("This Font Software is licensed under the SIL Open Font License, Version 1.1.",),
+    "WTFPL": _under("WTFPL", "Do What The Fuck You Want To Public License"),
+    **_creative_commons(),
 }
+NOTICES = {name: (*texts, *(f"SPDX-License-Identifier: {one}" for one in [name] if " " not in one)) for name, texts in NOTICES.items()}
 
 NOTICE_TYPE = StructType(
     [
