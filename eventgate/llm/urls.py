@@ -31,8 +31,39 @@ HOST_RULES = (
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 )
-# Spam shops, betting, link farms, log-in pages and program downloads.
-BLOCKED = ("*pills**", "*-bets.**", "*casino**", "*spam-**", "**/wp-login.php**", "**/wp-admin/**", "**.exe", "**.apk")
+
+
+def _in_host(*words: str) -> tuple[str, ...]:
+    """Patterns for hosts with one of the words between dots and hyphens."""
+    return tuple(f"*{before}{word}{after}**" for word in words for before in ".-" for after in ".-")
+
+
+def _below_domain(*words: str) -> tuple[str, ...]:
+    """Patterns for hosts with one of the words as a whole label below some domain."""
+    return tuple(f"*.{word}.*.**" for word in words)
+
+
+def _top_level(*names: str) -> tuple[str, ...]:
+    return tuple(f"*.{name}{after}" for name in names for after in ("", "/**", ":**"))
+
+
+SPAM = ("*pills**", "*-bets.**", "*casino**", "*spam-**")  # shops, betting and link farms
+NO_PAGES = ("**/wp-login.php**", "**/wp-admin/**", "**.exe", "**.apk")  # log-in pages and program downloads
+ADVERTISING = (
+    *_in_host("ads", "adclick", "adclicks", "adimg", "adserver", "adservers", "adserving", "adservice", "adsystem", "adsrv", "advert", "adverts", "advertising", "banners", "popads", "popunder"),
+    *_below_domain("ad"),
+)
+# Words such as "track" or "pixel" also stand in names of ordinary sites, so they count only below a domain.
+TRACKERS = (
+    *_in_host("adtrack", "adtracker", "adtracking", "clicktrack", "clicktracker", "telemetry", "tracking", "trk", "webstats"),
+    *_below_domain("analytics", "beacon", "clicks", "metrics", "pixel", "track", "tracker"),
+)
+ADULT = (
+    *_in_host("camgirls", "escorts", "milf", "nsfw", "nude", "nudes", "sexcam", "sexcams", "xxx"),
+    *("*porn**", "*hentai**", "*.adult.**", "*.sex.**", "*free-sex**", "*live-sex**", "*adult-cam**", "*adult-content**", "*adult-dating**", "*adult-site**", "*adult-video**", "*adults-only**"),
+    *_top_level("adult", "sex", "xxx"),
+)
+BLOCKED = (*SPAM, *NO_PAGES, *ADVERTISING, *TRACKERS, *ADULT)
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
