@@ -54,10 +54,17 @@ _DISGUISES = re.compile(
     rf"(?P<digits>\b{_DIGIT}(?:[ ,-]{{1,3}}{_DIGIT})*\b)"
     rf"|(?P<at>[ ]?[\[({{<][ ]?(?:at|@)[ ]?[\])}}>][ ]?|[ ]at[ ](?=[a-z0-9-]+{_HOST_DOT}[a-z0-9]))"
     rf"|(?P<dot>{_HOST_DOT})"
-    r"|(?P<plus>\bplus[ ])",
+    rf"|(?P<plus>\bplus[ ](?=[0-9]|{_DIGIT}\b))",
+    re.IGNORECASE,
+)
+# Whether rewriting can matter at all. A spelled digit can only where another digit or a plus sign is next to it.
+_HINT = re.compile(
+    r"\bdot\b|[\[({<][ ]?(?:at|@|dot|\.)[ ]?[\])}>]"
+    rf"|\b{_DIGIT}\b[ ().,-]++(?:[0-9]|{_DIGIT}\b)"
+    rf"|(?:[0-9][ ().-]|\+)[ ().-]*+{_DIGIT}\b"
+    rf"|\bplus[ ](?:[0-9]|{_DIGIT}\b)",
     re.IGNORECASE,
 )
-_HINT = re.compile(rf"\bdot\b|[\[({{<][ ]?(?:at|@|dot|\.)[ ]?[\])}}>]|\b{_DIGIT}[ ,-]{{1,3}}{_DIGIT}\b", re.IGNORECASE)
 _PLAIN = {"at": "@", "dot": ".", "plus": "+"}
 
 Span = tuple[str, int, int]
