@@ -23,8 +23,9 @@ from eventgate.llm.arrays import TextBlock, ngram_hashes, repeated, text_blocks,
 
 MIN_WORDS = 50
 MAX_REPEATED_WORD_PERCENT = 50
-# Largest share of word characters allowed inside repeated n-grams, by n-gram length.
-MAX_NGRAM_COVERAGE = {5: 0.50, 7: 0.50, 10: 0.50}
+# Largest share of word characters allowed inside repeated n-grams, by n-gram length. Words in longer repeated runs
+# also lie in shorter ones, so longer runs need lower limits to decide anything.
+MAX_NGRAM_COVERAGE = {5: 0.50, 7: 0.45, 10: 0.30}
 MAX_LINE_COVERAGE = 0.30
 SYMBOLS = b"[#*$%&|<>]"
 
