@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventgate.llm import bpe, licenses, minhash, packing, pii, quality, tokens, urls, warc
+from eventgate.llm import bpe, licenses, minhash, packing, pii, quality, search, secrets, tokens, urls, warc
 from eventgate.llm.embeddings import near_vectors
 from eventgate.llm.staging import ensure_shared_folder
 from eventgate.session import scratch_dir
@@ -132,3 +132,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "m.*", quality.basic_failure(F.col("m")).alias("base_failed"), quality.quality_verdict(F.col("m")).alias("kept")
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets per document: counts of those with a known form, their digest, and all spans with random strings."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return secrets.find_secrets(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, secrets.KINDS),
+        F.sha2(secrets.spans_text(F.col("plain")), 256).alias("base_sha256"),
+        secrets.spans_text(F.array_sort(F.concat("plain", secrets.RANDOM))).alias("spans"),
+    )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
