@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate import contract as C
-from eventgate.operators import checks, classify, lenient, metrics
+from eventgate.operators import checks, classify, inventory, lenient, metrics, sequences
 from eventgate.operators.strict import parsed_publications, strict_validate
 from eventgate.plans.acceptance import full_replay
 from eventgate.plans.steps import staged
@@ -64,6 +64,16 @@ def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_history(spark, f"{data_dir.rstrip('/')}/accepted_events.parquet")
 
 
+def landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker offsets between the landed records that never reached the raw table."""
+    return sequences.landing_gaps(publications(spark, data_dir))
+
+
+def field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON field that producers send, with its types and dates."""
+    return inventory.field_inventory(publications(spark, data_dir))
+
+
 # ------------------------------------------------------------ strict checks
 
 
@@ -218,6 +228,16 @@ def full_replay_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(C.ACCEPTED_SCHEMA).parquet(f"{folder}/accepted")
 
 
+def shortage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each resource was sold out, after acceptance."""
+    return sequences.shortage_periods(accepted_after_batch(spark, data_dir))
+
+
+def hold_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hold began and where it stands, after acceptance."""
+    return sequences.hold_lifecycle(accepted_after_batch(spark, data_dir))
+
+
 # ------------------------------------------------------------ lenient metrics path
 
 

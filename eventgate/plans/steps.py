@@ -54,3 +54,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     folder = scratch_dir(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def sliced(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """``df`` staged in slices of similar size, numbered in the column ``slice``.
+
+    Each slice holds an unbroken stretch of the rows in ``order``. Work on
+    neighbouring rows can then be done slice by slice and joined at the edges,
+    so that a key with most of the rows does not end up in one task.
+    """
+    return staged(df.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), name)
