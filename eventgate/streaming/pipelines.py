@@ -18,7 +18,7 @@ Every durable query has its own checkpoint location. Triggers are arguments;
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,14 +90,18 @@ def start_event_acceptance(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     stored_as: TableFormat = PARQUET,
+    before_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Stream the raw table into the accepted-events and quarantine tables.
 
-    Refuses to start when the raw table has no commit yet.
+    Refuses to start when the raw table has no commit yet. ``before_batch`` gets
+    each batch's number before anything is written; if it raises, the batch fails.
     """
     source = raw_table_stream(spark, raw_path, max_files_per_trigger, stored_as)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if before_batch is not None:
+            before_batch(batch_id)
         process_batch(batch, accepted_path, quarantine_path, stored_as=stored_as)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
@@ -114,6 +118,7 @@ def run_event_acceptance(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     stored_as: TableFormat = PARQUET,
+    before_batch: Callable[[int], None] | None = None,
 ) -> None:
     """Run acceptance until its query stops; log and re-raise a failure.
 
@@ -122,7 +127,7 @@ def run_event_acceptance(
     """
     query = start_event_acceptance(
         spark, raw_path, accepted_path, quarantine_path, checkpoint_path,
-        max_files_per_trigger=max_files_per_trigger, trigger=trigger, stored_as=stored_as,
+        max_files_per_trigger=max_files_per_trigger, trigger=trigger, stored_as=stored_as, before_batch=before_batch,
     )
     supervise([query])
 
