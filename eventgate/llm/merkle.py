@@ -120,7 +120,8 @@ def manifest(rows: DataFrame, group: Column, order: Column, digest: Column, keep
     item = F.struct(order.alias("order"), F.struct(*keep).alias("kept"))
     # An equals sign before each name leaves the empty text, first in order, to the NULL group.
     tree = F.coalesce(F.concat(F.lit("="), group), F.lit(""))
-    levels, tops = _grown(rows.select(tree.alias("tree"), digest.alias("digest"), item.alias("item")))
+    # Staged, as range partitioning reads its input twice.
+    levels, tops = _grown(staged(rows.select(tree.alias("tree"), digest.alias("digest"), item.alias("item")), "digests"))
     upper, root = _grown(tops.select(F.lit("").alias("tree"), "digest", F.struct(F.col("tree").alias("order")).alias("item")))
     no_path = F.array().cast("array<struct<before:string,after:string>>")
     subroots = _with_paths(upper, root.select("tree", F.col("digest").alias("root"), no_path.alias("path")))
