@@ -10,6 +10,7 @@ Words are runs of bytes other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+_C_LIBRARY = ctypes.CDLL(None)
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -30,6 +32,18 @@ _LOWER[65:91] += 32
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def task_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A task's batches; at their end, free memory goes back to the system.
+
+    Spark keeps Python workers for later stages, where what they hold without
+    need would add up with the memory of the executor itself.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):  # the GNU C library has it, others may not
+        _C_LIBRARY.malloc_trim(0)
+
+
 def _power_table(name: str, base: int, n: int) -> np.ndarray:
     if len(_powers[name]) < n:
         steps = np.full(n, base, np.uint64)

@@ -16,11 +16,14 @@ have any further columns; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from eventgate.llm.arrays import task_batches
 from eventgate.llm.staging import staged
-from eventgate.llm.tokens import Remembered, tokenizer_text
+from eventgate.llm.tokens import LONG_PIECE, text_groups, tokenizer_text
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -40,33 +44,38 @@ EPOCHS = 2
 GENERATIONS = 30
 POPULATION = 4
 # Kept by every Python worker, so that executors with several workers stay small.
-REMEMBERED_WORDS = 250_000
-REMEMBERED_PARTS = 100_000
+REMEMBERED_WORDS = 400_000
+GROUP_LETTERS = 2 << 20  # texts cut into words together
+ENCODED_TOGETHER = 5_000  # words
 
 _ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python, but not to tokenizers
 _WORDS = re.compile("[^\t-\r \x85\xa0  -     　]+")
 
 
 class WordTokenizer:
-    """Token ids of a text whose tokenizer drops white space, so that its words can be encoded one by one."""
+    """Token ids of texts whose tokenizer drops white space, so that each distinct word needs encoding only once."""
 
     def __init__(self, definition: str):
+        # Spark runs a task on each core already. The library reads this setting from the environment only.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(special) or r"(?!)")
-        self.parts = Remembered(lambda part: np.array([token.id for token in self.tokenizer.model.tokenize(part)], np.uint32).tobytes(), REMEMBERED_PARTS)
-        self.words = Remembered(self._word, REMEMBERED_WORDS)
-
-    def _word(self, word: str) -> bytes:
-        if self.special.search(word):
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-        plain = self.tokenizer.normalizer.normalize_str(word)
-        return b"".join([self.parts[part] for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)])
-
-    def ids(self, text: str) -> bytes:
-        """Ids of the whole text, as the bytes of little-endian 32-bit integers."""
-        words = _WORDS.findall(text) if _ODD_SPACE.search(text) else text.split()
-        return b"".join(map(self.words.__getitem__, words))
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text, as the bytes of little-endian 32-bit integers."""
+        cut = [_WORDS.findall(text) if _ODD_SPACE.search(text) else text.split() for text in texts]
+        new = list(set().union(*cut).difference(self.words))
+        room = REMEMBERED_WORDS - len(self.words)
+        for start in range(0, len(new), ENCODED_TOGETHER):
+            some = new[start : start + ENCODED_TOGETHER]
+            self.words.update(zip(some, [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)], strict=True))
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        for k, word in enumerate(new):
+            if k >= room or len(word) > LONG_PIECE:
+                del self.words[word]
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -92,12 +101,11 @@ def cut_documents(spark: SparkSession, text: Column, tokenizer_file: str, limit:
     @F.arrow_udf(ArrayType(_PIECE, False))
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(definition.value)
-        for texts in batches:
+        for texts in task_batches(batches):
             rows, ends = [], [0]
-            for text in texts:
-                ids = tokenizer.ids(text.as_py() or "") + end
-                for k, begin in enumerate(range(0, len(ids), 4 * limit)):
-                    part = ids[begin : begin + 4 * limit]
+            for ids in chain.from_iterable(map(tokenizer.encode, text_groups(texts, GROUP_LETTERS))):
+                for k, begin in enumerate(range(0, len(ids) + 4, 4 * limit)):
+                    part = (ids[begin : begin + 4 * limit] + end)[: 4 * limit]
                     rows.append((k, begin // 4, len(part) // 4, zlib.crc32(part)))
                 ends.append(len(rows))
             columns = list(zip(*rows, strict=True)) or [()] * 4

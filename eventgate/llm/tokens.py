@@ -55,9 +55,9 @@ class PieceTable:
     the pieces put together are the value of the text.
     """
 
-    def __init__(self, value: Callable[[str], object]):
-        self.alone = Remembered(value)
-        self.after_space = Remembered(lambda piece: value(" " + piece))
+    def __init__(self, value: Callable[[str], object], limit: int = REMEMBERED_PIECES):
+        self.alone = Remembered(value, limit)
+        self.after_space = Remembered(lambda piece: value(" " + piece), limit)
 
     @staticmethod
     def cut(text: str) -> tuple[list[str], list[str]]:
@@ -74,6 +74,18 @@ class PieceTable:
         return self.look_up(*self.cut(text))
 
 
+def text_groups(texts: pa.Array, letters: int) -> Iterator[list[str]]:
+    """Consecutive texts of about so many letters together; NULL is an empty text."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= letters:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def tokenizer_text(path: str) -> str:
     """The tokenizer file's content, to be sent to the workers."""
     return Path(path).read_text(encoding="utf-8")
