@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
-from eventgate.llm.arrays import TextBlock, mix, ngram_hashes, text_blocks
+from eventgate.llm.arrays import TextBlock, mix, ngram_hashes, task_batches, text_blocks
 from eventgate.llm.components import connected_components
 from eventgate.llm.staging import sent_if_few, staged
 
@@ -79,7 +79,7 @@ def _sketch(text: Column, size: int) -> Column:
 
     @F.arrow_udf(StructType(fields))
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in task_batches(batches):
             rows = []
             for block in text_blocks(texts):
                 for shingles in shingle_sets(block, size):
@@ -298,4 +298,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that a near-duplicate with a smaller id stands for."""
     dropped = near_duplicates(docs, doc_id, text).filter("NOT kept").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(sent_if_few(staged(dropped, "dropped")), F.col(f"`{doc_id}`") == F.col("dropped"), "left_anti")
+    dropped = sent_if_few(staged(dropped, "dropped"))
+    return docs.join(dropped, docs[f"`{doc_id}`"] == dropped["dropped"], "left_anti")  # documents may have a column of that name too

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from eventgate.llm.arrays import TextBlock, ngram_hashes, repeated, text_blocks, within_text
+from eventgate.llm.arrays import TextBlock, ngram_hashes, repeated, task_batches, text_blocks, within_text
 
 MIN_WORDS = 50
 MAX_REPEATED_WORD_PERCENT = 50
@@ -83,7 +83,7 @@ def _measure(block: TextBlock) -> list[np.ndarray]:
 
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in _NAMES]))
 def _repetition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in batches:
+    for column in task_batches(batches):
         parts = [_measure(block) for block in text_blocks(column)]
         columns = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [np.zeros(0, np.int64)] * len(_NAMES)
         yield pa.StructArray.from_arrays([pa.array(x) for x in columns], _NAMES)
@@ -119,8 +119,8 @@ def quality_verdict(measures: Column) -> Column:
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows whose text passes the rules, with their own columns only."""
-    own = "measures"
-    while own in docs.columns:
+    own, taken = "measures", {name.lower() for name in docs.columns}
+    while own in taken:
         own += "_"
     judged = docs.withColumn(own, repetition(F.col(f"`{text}`")))
     return judged.filter(quality_verdict(F.col(own))).drop(own)

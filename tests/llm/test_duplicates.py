@@ -15,6 +15,7 @@ from eventgate.llm import warc
 from eventgate.llm.components import connected_components
 from eventgate.llm.embeddings import near_vectors
 from eventgate.llm.minhash import drop_near_duplicates, least_matches, near_duplicates
+from eventgate.llm.quality import keep_good_documents
 
 
 def smallest_reachable(nodes, links):
@@ -112,3 +113,10 @@ def test_pipeline_drops_junk_and_copies_and_hides_personal_data(spark):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert packed.select(F.sum("length") > 6 * 90).first()[0]
     assert corpus_pipeline.personal_data_stage(spark, spark.createDataFrame([(1, "a@b.co", 6)], docs.schema), "").first()[:] == (1, "[EMAIL]", 7)
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    text = " ".join(f"word{k}" for k in range(80))
+    docs = spark.createDataFrame([(1, text, 7, 8), (2, text, 7, 8), (3, "short", 7, 8)], "doc_id long, text string, dropped int, Measures int")
+    kept = drop_near_duplicates(keep_good_documents(docs))
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, text, 7, 8)]
