@@ -27,14 +27,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from eventgate.llm.tokens import PieceTable, Remembered, tokenizer_text
+from eventgate.llm.arrays import task_batches
+from eventgate.llm.tokens import PieceTable, Remembered, text_groups, tokenizer_text
 
 SPACE = "\u0120"  # stands for a space in the vocabulary
 REMEMBERED_PAIRS = 1_000_000
-GROUP_LETTERS = 4 << 20  # texts encoded together; the more, the more words share their prefixes
+REMEMBERED_PIECES = 350_000
+TOKEN_BITS = 24
+GROUP_LETTERS = 3 << 20  # texts encoded together; the more, the more words share their prefixes
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -56,11 +59,11 @@ class TrieEncoder:
         self.strings = {token: word for word, token in self.vocabulary.items()}
         self.beginnings = {word[:end] for word in self.vocabulary for end in range(len(word) + 1)}
         self.endings = Remembered(self._endings)
-        self.stays: dict[tuple[int, int], bool] = {}
+        self.stays: dict[int, bool] = {}  # by both tokens in one number
         self.special = {token.content: np.int32(number).tobytes() for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.new_pieces: dict[str, bytes] = {}
-        self.pieces = PieceTable(lambda piece: self.new_pieces[piece])
+        self.pieces = PieceTable(lambda piece: self.new_pieces[piece], REMEMBERED_PIECES)
 
     def _endings(self, text: str) -> list[tuple[int, int, str]]:
         """All tokens that end the text, longest first, each with its length and the longest ending that a token may go on from."""
@@ -73,21 +76,14 @@ class TrieEncoder:
         text = self.strings[token] if before < 0 else self.strings[before] + self.strings[token]
         known = [found.id for found in self.model.tokenize(text)] == ([token] if before < 0 else [before, token])
         if len(self.stays) < REMEMBERED_PAIRS:
-            self.stays[before, token] = known
+            self.stays[(before << TOKEN_BITS) + token] = known
         return known
 
-    def _last_token(self, path: list[tuple[int, int, str]], letter: str) -> tuple[int, int, str]:
-        """Last token of the path's word with one more letter, its length, and the ending that a longer token may go on from."""
-        stays = self.stays
-        for found in self.endings[path[-1][2] + letter]:
-            pair = path[-found[1]][0], found[0]
-            if stays[pair] if pair in stays else self._side_by_side(*pair):
-                return found
-        raise ValueError(f"the vocabulary has no token for {letter!r}")
-
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of each distinct word, as the bytes of 32-bit integers."""
+        # The branch: last token of each prefix, its length, and the ending that a longer token may go on from.
         encoded, before, path = {}, "", [(-1, 0, "")]
+        endings, stays = self.endings, self.stays
         for word in sorted(words):
             shared = 0
             for old, new in zip(before, word, strict=False):
@@ -96,7 +92,14 @@ class TrieEncoder:
                 shared += 1
             del path[shared + 1 :]
             for letter in word[shared:]:
-                path.append(self._last_token(path, letter))
+                for found in endings[path[-1][2] + letter]:
+                    last, token = path[-found[1]][0], found[0]
+                    known = stays.get((last << TOKEN_BITS) + token)
+                    if known or (known is None and self._side_by_side(last, token)):
+                        path.append(found)
+                        break
+                else:
+                    raise ValueError(f"the vocabulary has no token for {letter!r}")
             ids, end = array("i"), len(word)
             while end:
                 token, length, _ = path[end]
@@ -141,16 +144,11 @@ def _encoder(definition: str) -> TrieEncoder:
     return TrieEncoder(definition)
 
 
-def _groups(texts: pa.Array) -> Iterator[list[str]]:
-    """Consecutive texts of about ``GROUP_LETTERS`` together."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size >= GROUP_LETTERS:
-            yield group
-            group, size = [], 0
-    yield group
+def _id_lists(encoder: TrieEncoder, texts: pa.Array) -> pa.ListArray:
+    ids = [row for group in text_groups(texts, GROUP_LETTERS) for row in encoder.encode(group)]
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
 def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
@@ -160,11 +158,8 @@ def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf(ArrayType(IntegerType(), False))
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition.value)
-        for texts in batches:
-            ids = [row for group in _groups(texts) for row in encoder.encode(group)]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        for texts in task_batches(batches):
+            yield _id_lists(encoder, texts)
 
     return to_ids.asNondeterministic()(text)
 
@@ -178,6 +173,20 @@ def _token_bytes(definition: str) -> pa.Array:
     return pa.array([strings.get(number, b"") for number in range(max(strings) + 2)], pa.large_binary())
 
 
+def _decoded(strings: pa.Array, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    known = (ids >= 0) & (ids < len(strings))
+    found = strings.take(pa.array(np.where(known, ids, len(strings) - 1)))
+    lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ends = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum([0, *lengths])]
+    data = found.buffers()[2] or pa.py_buffer(b"")
+    try:
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data]).cast(pa.string())
+    except pa.ArrowInvalid:  # some ids do not end at the end of a character
+        view = memoryview(data)
+        return pa.array([str(view[start:end], "utf-8", "replace") for start, end in zip(ends, ends[1:], strict=False)], pa.string())
+
+
 def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
     """The text that each array of ids stands for."""
     definition = spark.sparkContext.broadcast(tokenizer_text(tokenizer_file))
@@ -185,12 +194,21 @@ def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf(StringType())
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         strings = _token_bytes(definition.value)
-        for lists in batches:
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            known = (ids >= 0) & (ids < len(strings))
-            found = strings.take(pa.array(np.where(known, ids, len(strings) - 1)))
-            ends = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])]
-            data = memoryview(found.buffers()[2] or b"")
-            yield pa.array([str(data[start:end], "utf-8", "replace") for start, end in zip(ends, ends[1:], strict=False)], pa.string())
+        for lists in task_batches(batches):
+            yield _decoded(strings, lists)
 
     return to_text.asNondeterministic()(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+    """A struct of each text's ``ids`` and the text ``decoded`` from them, both made by one worker."""
+    definition = spark.sparkContext.broadcast(tokenizer_text(tokenizer_file))
+
+    @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType(), False)), StructField("decoded", StringType())]))
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, strings = _encoder(definition.value), _token_bytes(definition.value)
+        for texts in task_batches(batches):
+            ids = _id_lists(encoder, texts)
+            yield pa.StructArray.from_arrays([ids, _decoded(strings, ids)], ["ids", "decoded"])
+
+    return there_and_back.asNondeterministic()(text)

@@ -55,9 +55,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = _tokenizer("byte_bpe_50k.json", tokenizer_dir)
-    ids = _table(spark, data_dir, "documents").select("doc_id", bpe.encode(spark, F.col("text"), tokenizer).alias("ids"))
-    decoded = ids.withColumn("decoded", bpe.decode(spark, F.col("ids"), tokenizer))
-    return decoded.select(
+    both = _table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(spark, F.col("text"), tokenizer).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
