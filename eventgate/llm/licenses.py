@@ -1,10 +1,15 @@
 """License notices in documents, found even when slightly altered.
 
-A notice may lack a fifth of its template's words, so of any set of words larger
-than that fifth at least one is there. Each template is indexed by such a set of
-its rarer words, which picks the candidate places in a text. A sequence alignment
-in a narrow band around each place measures how much of the template is there and
-where it begins and ends.
+Runs of words winnowed from each template are its fingerprints. An inverted index
+of them picks the candidate places in a text. A sequence alignment in a narrow band
+around each place measures how much of the template is there and where it begins
+and ends.
+
+A notice may lack a fifth of its template's words. However these lie, some stretch
+of the template stays whole, and the winnowing window is no longer than that
+stretch, so that a fingerprint is always left in it. Short templates have single
+words as fingerprints, long ones pairs. In a long notice, words put in between count
+like missing ones: where both together exceed a fifth of the template, it may be overlooked.
 
 Names, variants and version numbers tell licenses apart. They must be the same in
 the text as in the template, however much of the rest agrees. A license that has
@@ -27,7 +32,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from eventgate.llm.arrays import PUNCTUATION, TextBlock, text_blocks
+from eventgate.llm.arrays import PUNCTUATION, TextBlock, ngram_hashes, text_blocks
 
 MIN_COVERAGE = 0.8
 # Words that tell one license from another; a zero says nothing, as version 2 is version 2.0.
@@ -36,6 +41,7 @@ NAMES = (
     "nc nd noncommercial noderivatives noderivs sa sharealike unlicense wtfpl zlib"
 ).split()
 VERSIONS = {word: word[-1] for k in range(1, 10) for word in (f"{k}", f"v{k}")}
+PAIRS_FROM = 20  # words a template must have for fingerprints of two words
 # Words too frequent in any text to look for first.
 FREQUENT = frozenset("a above all and any are as at be by following for free from in is it may no not of on or other person that the this to under use with without you".split())
 
@@ -240,42 +246,70 @@ class Template:
         return names == self.names and (versions == self.versions or not self.versions)
 
 
+def winnowed(words: list[str], missing: int) -> tuple[int, list[int]]:
+    """Length of a template's fingerprints and the places where they begin, if up to ``missing`` words may be damaged.
+
+    Of each window of runs the rarest is taken, names first.
+    """
+    size = 1 if len(words) < PAIRS_FROM else 2
+    whole = math.ceil((len(words) - missing) / (missing + 1))
+
+    def frequency(place: int) -> tuple:
+        run = words[place : place + size]
+        return not any(word in NAMES for word in run), sum(word in FREQUENT for word in run), -sum(map(len, run)), place
+
+    window = whole - size + 1
+    places = {min(range(first, first + window), key=frequency) for first in range(len(words) - whole + 1)}
+    rarest = sorted(places, key=frequency)
+    # A missing word takes one single-word fingerprint away, so one more than can be missing is enough.
+    return size, rarest[: missing + 1] if size == 1 else rarest
+
+
 class NoticeIndex:
     def __init__(self, notices: Mapping[str, tuple[str, ...]], min_coverage: float):
-        self.templates, self.places = [], defaultdict(list)
+        self.templates, self.places = [], defaultdict(lambda: defaultdict(list))
         for name, texts in notices.items():
             for text in texts:
                 spelled = "".join(letter if letter.isalnum() else " " for letter in text.lower()).split()
                 template = Template(name, _hashes(text), math.ceil(min_coverage * len(spelled) - 1e-9))
-                rarest = sorted(range(len(spelled)), key=lambda k: (spelled[k] not in NAMES, spelled[k] in FREQUENT, -len(spelled[k])))
-                for k in rarest[: len(spelled) - template.needed + 1]:
-                    self.places[int(template.words[k])].append((len(self.templates), k))
+                size, places = winnowed(spelled, len(spelled) - template.needed)
+                runs, _ = ngram_hashes(template.words, np.zeros(len(spelled), np.int64), size)
+                for k in places:
+                    self.places[size][int(runs[k])].append((len(self.templates), k))
                 self.templates.append(template)
-        self.anchors = np.array(sorted(self.places), np.uint64)
+        self.fingerprints = {size: np.array(sorted(places), np.uint64) for size, places in self.places.items()}
+
+    def _candidates(self, words: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Word, template and place in the template of every fingerprint found."""
+        for size, known in self.fingerprints.items():
+            runs, first = ngram_hashes(words, text, size)
+            hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs)
+            for k, run in zip(first[hits].tolist(), runs[hits].tolist(), strict=True):
+                for which, place in self.places[size][run]:
+                    yield k, which, place
 
     def find(self, block: TextBlock) -> list[list[dict]]:
         """Notices in each text of the block, in order; of overlapping ones the longest match stays."""
         words, text, begin, end = _words(block)
         found: list[list[dict]] = [[] for _ in range(block.texts)]
-        hits = np.flatnonzero(self.anchors[np.minimum(np.searchsorted(self.anchors, words), len(self.anchors) - 1)] == words)
+        limits = np.searchsorted(text, np.arange(block.texts + 1)).tolist()
         matches, tried = defaultdict(set), set()
-        for k in hits.tolist():
+        for k, which, place in self._candidates(words, text):
+            # The text belongs to the key, as a notice may seem to begin before its text does.
             number = int(text[k])
-            low, high = np.searchsorted(text, [number, number + 1]).tolist()
-            for which, place in self.places[int(words[k])]:
-                if (which, k - place) in tried:
-                    continue
-                template = self.templates[which]
-                length = len(template.words)
-                spare = 4 + length // 5
-                low_near = max(low, k - place - spare)
-                near = words[low_near : min(high, k - place + length + spare)]
-                if len(template.distinct.intersection(near.tolist())) < template.distinct_needed:
-                    continue
-                tried.add((which, k - place))
-                matched, start, last = align(template.words, near, k - place - low_near)
-                if matched >= template.needed and template.agrees(near[start : last + 1]):
-                    matches[number].add((-matched, -matched / length, low_near + start, low_near + last, template.license))
+            if (number, which, k - place) in tried:
+                continue
+            template = self.templates[which]
+            length = len(template.words)
+            spare = 4 + length // 5
+            low_near = max(limits[number], k - place - spare)
+            near = words[low_near : min(limits[number + 1], k - place + length + spare)]
+            if len(template.distinct.intersection(near.tolist())) < template.distinct_needed:
+                continue
+            tried.add((number, which, k - place))
+            matched, start, last = align(template.words, near, k - place - low_near)
+            if matched >= template.needed and template.agrees(near[start : last + 1]):
+                matches[number].add((-matched, -matched / length, low_near + start, low_near + last, template.license))
         characters = block.char_counts() if matches else None
         for number, spans in matches.items():
             taken: list[tuple[int, int]] = []

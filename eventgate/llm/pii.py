@@ -1,8 +1,8 @@
 """Personal data in plain or disguised form: e-mail and IP addresses, card and phone numbers.
 
 Plain identifiers are found by pattern in the text as it stands. Then
-look-alike letters, spelled-out digits and written-out "at" and "dot" are
-rewritten to what they stand for, with a map from each rewritten place back to
+look-alike letters, characters without width, spelled-out digits and "at" and "dot"
+in words or character references are rewritten to what they stand for, with a map from each rewritten place back to
 the source, and the same patterns run again. What only appears after rewriting
 is added, as a span of the source text, unless it lies within a plain span. One
 that reaches beyond a plain span stands beside it: of an address that is disguised
@@ -41,33 +41,39 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Cyrillic, Greek and typographic characters that look like the ASCII character below them.
+# Cyrillic, Greek and typographic characters that look like the ASCII character below them; the last are spaces of other widths.
 _LOOK_ALIKES = str.maketrans(
-    "аеорсухіјѕԁһӏАВЕКМНОРСТУХІЈЅοαικνρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ․‐‑‒–—−",
-    "aeopcyxijsdhlABEKMHOPCTYXIJSoaiKvptuxABEZHIKMNOPTYX.------",
+    "аеорсухіјѕԁһӏАВЕКМНОРСТУХІЈЅοαικνρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ․‐‑‒–—−\u00a0\u2007\u2009\u202f",
+    "aeopcyxijsdhlABEKMHOPCTYXIJSoaiKvptuxABEZHIKMNOPTYX.------    ",
 ) | {0xFF01 + k: 0x21 + k for k in range(94)}  # full-width forms
 _LOOK_ALIKE_RUN = re.compile("[" + "".join(map(re.escape, map(chr, _LOOK_ALIKES))) + "]+")
 
 _DIGITS = {word: str(k) for k, word in enumerate("zero one two three four five six seven eight nine".split())}
 _DIGIT = "(?:" + "|".join(_DIGITS) + ")"
-_HOST_DOT = r"(?:[ ]+dot[ ]+|[ ]?[\[({<][ ]?(?:dot|\.)[ ]?[\])}>][ ]?)"
-# A bare "at" counts only before a host name whose dots are written out too.
+_HOST_DOT = r"(?:[ ]+dot[ ]+|_dot_|[ ]?[\[({<][ ]?(?:dot|\.)[ ]?[\])}>][ ]?|&(?:\#46|\#x2e|period);)"
+_INVISIBLE = "[\u00ad\u200b-\u200d\u2060\ufeff]"  # characters without width
+_LETTER_ZERO = r"(?:(?<=[0-9])o+(?![a-z])|(?<![a-z])o+(?=[0-9]))"
+# A bare "at" counts only before a host name whose dots are written out too, a sign between spaces only before a host name.
 _DISGUISES = re.compile(
     rf"(?P<digits>\b{_DIGIT}(?:[ ,-]{{1,3}}{_DIGIT})*\b)"
-    rf"|(?P<at>[ ]?[\[({{<][ ]?(?:at|@)[ ]?[\])}}>][ ]?|[ ]at[ ](?=[a-z0-9-]+{_HOST_DOT}[a-z0-9]))"
+    rf"|(?P<at>[ ]?[\[({{<][ ]?(?:at|@)[ ]?[\])}}>][ ]?|&(?:\#64|\#x40|commat);"
+    rf"|(?:[ ]at[ ]|_at_)(?=[a-z0-9-]+{_HOST_DOT}[a-z0-9])|(?<=[a-z0-9])[ ]@[ ](?=[a-z0-9-]+\.[a-z]))"
     rf"|(?P<dot>{_HOST_DOT})"
-    rf"|(?P<plus>\bplus[ ](?=[0-9]|{_DIGIT}\b))",
+    rf"|(?P<plus>\bplus[ ](?=[0-9]|{_DIGIT}\b))"
+    rf"|(?P<nothing>{_INVISIBLE}+)"
+    rf"|(?P<zeros>{_LETTER_ZERO})",
     re.IGNORECASE,
 )
 # Whether rewriting can matter at all. A spelled digit can only where another digit or a plus sign is next to it.
 _HINT = re.compile(
-    r"\bdot\b|[\[({<][ ]?(?:at|@|dot|\.)[ ]?[\])}>]"
+    r"\bdot\b|_dot_|[\[({<][ ]?(?:at|@|dot|\.)[ ]?[\])}>]|[ ]@[ ]|&(?:\#|commat;|period;)"
+    rf"|{_INVISIBLE}|[0-9]o|o[0-9]"
     rf"|\b{_DIGIT}\b[ ().,-]++(?:[0-9]|{_DIGIT}\b)"
     rf"|(?:[0-9][ ().-]|\+)[ ().-]*+{_DIGIT}\b"
     rf"|\bplus[ ](?:[0-9]|{_DIGIT}\b)",
     re.IGNORECASE,
 )
-_PLAIN = {"at": "@", "dot": ".", "plus": "+"}
+_PLAIN = {"at": "@", "dot": ".", "plus": "+", "nothing": ""}
 
 Span = tuple[str, int, int]
 
@@ -117,7 +123,10 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     parts, stretches, done, length = [], [], 0, 0
     for match in _DISGUISES.finditer(text) if _HINT.search(text) else ():
         start, end = match.span()
-        new = _PLAIN.get(match.lastgroup) or "".join(_DIGITS[word] for word in re.findall(_DIGIT, match[0].lower()))
+        if match.lastgroup == "digits":
+            new = "".join(_DIGITS[word] for word in re.findall(_DIGIT, match[0].lower()))
+        else:
+            new = "0" * len(match[0]) if match.lastgroup == "zeros" else _PLAIN[match.lastgroup]
         kept = text[done:start]
         parts += [kept, new]
         stretches += [(length, length + len(kept), done, start), (length + len(kept), length + len(kept) + len(new), start, end)]
