@@ -33,6 +33,8 @@ SAMPLE = 20_000
 TARGET_RECALL = 0.98
 CELL_VECTORS = 32  # wanted in each cell of one label
 BLOCK_VECTORS = 256
+ROUTED_TOGETHER = 1024  # vectors whose distances to all codewords are held at once
+RANKED_CELLS = 4 << 20  # cells held at once while they are put in order
 _CLUSTERING_STEPS = 12
 
 
@@ -61,15 +63,18 @@ class MultiIndex:
         for points in (sample[:, : self.half], sample[:, self.half :]):
             centres = points[chance.choice(len(points), min(codewords, len(points)), replace=False)]
             for _ in range(_CLUSTERING_STEPS):
-                nearest = _distances(points, centres).argmin(axis=1)
+                nearest = np.concatenate([_distances(points[k : k + ROUTED_TOGETHER], centres).argmin(axis=1) for k in range(0, len(points), ROUTED_TOGETHER)])
                 sums = np.zeros_like(centres)
                 np.add.at(sums, nearest, points)
                 sizes = np.bincount(nearest, minlength=len(centres))
                 centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
             self.books.append(centres)
         self.width = len(self.books[0])
-        self.visited = self.width**2
         self.visited = self._cells_for(sample[:2000], threshold, chance)
+        # The k-th codeword of one half and the m-th of the other come after k * m nearer cells.
+        first = np.arange(1, self.width + 1)
+        reach = np.minimum(self.visited // first, self.width)
+        self.pairs = np.repeat(first - 1, reach), np.concatenate([np.arange(count) for count in reach])
 
     def _cells_for(self, points: np.ndarray, threshold: float, chance: np.random.Generator) -> int:
         """How many cells to visit to meet the target share of partners at or above the threshold."""
@@ -78,20 +83,32 @@ class MultiIndex:
         aside -= (aside * points).sum(1)[:, None] * points
         aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-12)[:, None]
         partners = cosine * points + np.sqrt(1 - cosine**2) * aside
-        place = (self.visits(points) == self.visits(partners)[:, :1]).argmax(axis=1)
-        return int(np.quantile(place, TARGET_RECALL, method="higher")) + 1
+        nearer = [self._nearer_cells(point, partner) for point, partner in zip(points, partners, strict=True)]
+        return int(np.quantile(nearer, TARGET_RECALL, method="higher")) + 1
+
+    def _halves(self, points: np.ndarray) -> list[np.ndarray]:
+        """Distances of the vectors' halves to the codewords of each book."""
+        return [_distances(part, book) for part, book in zip((points[:, : self.half], points[:, self.half :]), self.books, strict=True)]
+
+    def _nearer_cells(self, point: np.ndarray, partner: np.ndarray) -> int:
+        """How many cells lie nearer to the vector than its partner's, counted without ranking them."""
+        first, second = (distances[0] for distances in self._halves(point[None]))
+        own = [distances[0].argmin() for distances in self._halves(partner[None])]
+        left = first[own[0]] + second[own[1]] - first
+        return int(np.searchsorted(np.sort(second), left - 1e-12).sum())
 
     def visits(self, points: np.ndarray) -> np.ndarray:
         """The nearest cells of each vector, nearest first; the first is its own."""
-        count = min(self.visited, self.width**2)
-        first, second = (_distances(part, book) for part, book in zip((points[:, : self.half], points[:, self.half :]), self.books, strict=True))
+        together = max(1, RANKED_CELLS // len(self.pairs[0]))
+        return np.concatenate([self._ranked(points[k : k + together]) for k in range(0, len(points), together)])
+
+    def _ranked(self, points: np.ndarray) -> np.ndarray:
+        first, second = self._halves(points)
         order = first.argsort(axis=1), second.argsort(axis=1)
         first, second = np.take_along_axis(first, order[0], 1), np.take_along_axis(second, order[1], 1)
-        # The k-th codeword of one half and the m-th of the other come after k * m nearer cells.
-        pairs = np.array([(k, m) for k in range(self.width) for m in range(self.width) if (k + 1) * (m + 1) <= count])
-        sums = first[:, pairs[:, 0]] + second[:, pairs[:, 1]]
-        nearest = sums.argsort(axis=1, kind="stable")[:, :count]
-        return np.take_along_axis(order[0], pairs[nearest, 0], 1) * self.width + np.take_along_axis(order[1], pairs[nearest, 1], 1)
+        sums = first[:, self.pairs[0]] + second[:, self.pairs[1]]
+        nearest = sums.argsort(axis=1, kind="stable")[:, : self.visited]
+        return np.take_along_axis(order[0], self.pairs[0][nearest], 1) * self.width + np.take_along_axis(order[1], self.pairs[1][nearest], 1)
 
 
 def _route(index: MultiIndex | None) -> object:
@@ -100,8 +117,8 @@ def _route(index: MultiIndex | None) -> object:
         rows = vectors.to_pylist()
         fits = [k for k, row in enumerate(rows) if index is not None and len(row) == 8 * index.length]
         visits: list[list[int]] = [[-1]] * len(rows)  # other lengths share one cell, where all are compared
-        for start in range(0, len(fits), 1024):
-            part = fits[start : start + 1024]
+        for start in range(0, len(fits), ROUTED_TOGETHER):
+            part = fits[start : start + ROUTED_TOGETHER]
             points = np.frombuffer(b"".join([rows[k] for k in part])).reshape(len(part), -1)
             for k, cells in zip(part, index.visits(points).tolist(), strict=True):
                 visits[k] = cells

@@ -37,6 +37,7 @@ BANDS = 24
 BAND_ROWS = 5
 MISS_PROBABILITY = 1e-4
 BLOCK_DOCUMENTS = 64
+BLOCK_SHINGLES = 1 << 17  # in the sets that are held together, or those of one document where it has more
 CHECKED_TOGETHER = 24  # signature places compared before each pruning decision
 
 _PLACES = BANDS * BAND_ROWS
@@ -237,12 +238,14 @@ def _confirmed(likely: DataFrame, texts: DataFrame, size: int, percent: int) ->
 def _met(members: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of blocks of a bucket: members outside its main component, and all members."""
 
-    def in_blocks(rows: DataFrame, name: str, size: str) -> DataFrame:
-        numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / BLOCK_DOCUMENTS)))
+    def in_blocks(rows: DataFrame, name: str, size: str, shingles: str) -> DataFrame:
+        blocks = F.ceil(F.col(size) / BLOCK_DOCUMENTS + F.col(shingles) / BLOCK_SHINGLES)
+        numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
         gathered = F.collect_list(F.struct("doc_id", "component", "n_shingles", "signature", *extra)).alias(name)
         return numbered.groupBy("bucket", "block").agg(gathered).drop("block")
 
-    return in_blocks(members.filter("component <> main"), "apart", "n_apart").join(in_blocks(members, "others", "n"), "bucket")
+    apart = in_blocks(members.filter("component <> main"), "apart", "n_apart", "shingles_apart")
+    return apart.join(in_blocks(members, "others", "n", "shingles_total"), "bucket")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -262,7 +265,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda band: F.xxhash64(band, F.substring(F.col("signature"), band * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))),
     )
-    members = firsts.select("doc_id", F.explode(bands).alias("bucket"))
+    members = firsts.select("doc_id", "n_shingles", F.explode(bands).alias("bucket"))
     # Each bucket has a hub of its own, so that members of a large group meet many different ones.
     hub = F.min(F.struct(F.xxhash64("doc_id", "bucket").alias("order"), "doc_id")).doc_id
     buckets = staged(members.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("n")).filter("n > 1"), "buckets")
@@ -275,11 +278,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     crowded = members.join(buckets.filter("n > 2"), "bucket")
     placed = crowded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     # Of two members in different components, one is outside the bucket's largest; only those few are compared with all.
-    shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("share"))
-    largest = shares.groupBy("bucket").agg(F.max(F.struct("share", "component")).alias("largest"), F.sum("share").alias("total"))
-    mixed = largest.select("bucket", F.col("largest.component").alias("main"), (F.col("total") - F.col("largest.share")).alias("n_apart"))
+    shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("share"), F.sum("n_shingles").alias("shingles"))
+    largest = shares.groupBy("bucket").agg(
+        F.max(F.struct("share", "component", "shingles")).alias("largest"), F.sum("share").alias("total"), F.sum("shingles").alias("shingles_total")
+    )
+    mixed = largest.select(
+        "bucket", F.col("largest.component").alias("main"), (F.col("total") - F.col("largest.share")).alias("n_apart"),
+        "shingles_total", (F.col("shingles_total") - F.col("largest.shingles")).alias("shingles_apart"),
+    )
     mixed = staged(mixed.filter("n_apart > 0"), "mixed")
-    still_open = staged(placed.filter("doc_id <> hub").join(mixed, "bucket").join(firsts, "doc_id"), "open")
+    still_open = staged(placed.filter("doc_id <> hub").join(mixed, "bucket").join(firsts.drop("n_shingles"), "doc_id"), "open")
     likely = _met(still_open).select(F.explode(_in_likely_pairs(percent)("apart", "others")).alias("doc_id")).distinct()
     likely = staged(likely, "likely")
     sets = staged(texts.join(sent_if_few(likely), "doc_id", "left_semi").select("doc_id", _full_set(size)("text").alias("shingles")), "sets")

@@ -8,12 +8,13 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventgate.llm import warc
+from eventgate.llm import minhash, warc
 from eventgate.llm.components import connected_components
-from eventgate.llm.embeddings import near_vectors
+from eventgate.llm.embeddings import MultiIndex, near_vectors
 from eventgate.llm.minhash import drop_near_duplicates, least_matches, near_duplicates
 from eventgate.llm.quality import keep_good_documents
 
@@ -43,7 +44,9 @@ def test_components_of_a_chain_a_star_and_odd_links(spark):
     assert {r.node: r.component for r in found} == smallest_reachable({n for link in links for n in link}, links)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_shingles", [minhash.BLOCK_SHINGLES, 150])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block_shingles)  # 150: about one document a block
     chance = random.Random(5)
     rows = [None, "", " ", "two words", "two words", "TWO words", "\x1c"]
     for _ in range(12):
@@ -66,6 +69,19 @@ def test_pruning_keeps_pairs_at_the_threshold():
     assert (chance.binomial(24, 0.8, 100_000) < least_matches(24, 80)).mean() < 1e-3
 
 
+def test_cells_are_visited_in_order_of_distance():
+    chance = np.random.default_rng(9)
+    points = chance.normal(size=(3000, 8))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    index = MultiIndex(points, 12, 0.9)
+    assert 1 < index.visited < 144
+    first, second = index._halves(points[:200])
+    ranked = (first[:, :, None] + second[:, None]).reshape(200, -1).argsort(axis=1)
+    assert (index.visits(points[:200]) == ranked[:, : index.visited]).all()
+    for point, partner, order in zip(points, points[200:400], ranked, strict=False):
+        assert order[index._nearer_cells(point, partner)] == index.visits(partner[None])[0, 0]
+
+
 def test_vector_links_equal_brute_force(spark):
     chance = np.random.default_rng(7)
     centres = chance.normal(size=(60, 16))
