@@ -66,13 +66,14 @@ _DISGUISES = re.compile(
 )
 # Whether rewriting can matter at all. A spelled digit can only where another digit or a plus sign is next to it.
 _HINT = re.compile(
-    r"\bdot\b|_dot_|[\[({<][ ]?(?:at|@|dot|\.)[ ]?[\])}>]|[ ]@[ ]|&(?:\#|commat;|period;)"
-    rf"|{_INVISIBLE}|[0-9]o|o[0-9]"
+    r"\bdot\b|[\[({<][ ]?(?:at|@|dot|\.)[ ]?[\])}>]"
     rf"|\b{_DIGIT}\b[ ().,-]++(?:[0-9]|{_DIGIT}\b)"
     rf"|(?:[0-9][ ().-]|\+)[ ().-]*+{_DIGIT}\b"
     rf"|\bplus[ ](?:[0-9]|{_DIGIT}\b)",
     re.IGNORECASE,
 )
+# The same for disguises without words; a separate pattern, as the one above is slow to look for more.
+_SIGNS = re.compile(rf"_(?:dot|DOT)_|[ ]@[ ]|&(?:\#|commat;|period;)|{_INVISIBLE}|[0-9](?:(?=[oO])|(?<=[oO][0-9]))")
 _PLAIN = {"at": "@", "dot": ".", "plus": "+", "nothing": ""}
 
 Span = tuple[str, int, int]
@@ -114,6 +115,10 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
+def _may_be_disguised(text: str) -> bool:
+    return bool(_SIGNS.search(text) or _HINT.search(text))
+
+
 def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The text with disguises rewritten, and its stretches: begin and end there, begin and end in the source.
 
@@ -121,7 +126,7 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     """
     text = text.translate(_LOOK_ALIKES)
     parts, stretches, done, length = [], [], 0, 0
-    for match in _DISGUISES.finditer(text) if _HINT.search(text) else ():
+    for match in _DISGUISES.finditer(text) if _may_be_disguised(text) else ():
         start, end = match.span()
         if match.lastgroup == "digits":
             new = "".join(_DIGITS[word] for word in re.findall(_DIGIT, match[0].lower()))
@@ -141,7 +146,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """Plain and disguised identifiers, by kind, then by start."""
     plain = plain_spans(text)
     found = [(*span, False) for span in plain]
-    rewritten, stretches = (text, []) if text.isascii() and not _HINT.search(text) else undisguise(text)
+    rewritten, stretches = (text, []) if text.isascii() and not _may_be_disguised(text) else undisguise(text)
     if rewritten != text:
         taken = sorted((start, end) for _, start, end in plain)
         reach = list(accumulate((end for _, end in taken), max))
