@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate import contract as C
-from eventgate.operators import checks, classify, inventory, lenient, metrics, sequences
+from eventgate.operators import checks, classify, inventory, lenient, metrics, sequences, surges
 from eventgate.operators.strict import parsed_publications, strict_validate
 from eventgate.plans.acceptance import full_replay
 from eventgate.plans.steps import staged
@@ -238,9 +238,19 @@ def hold_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.hold_lifecycle(accepted_after_batch(spark, data_dir))
 
 
+def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows in which a resource was requested far more often than usual, after acceptance."""
+    return surges.demand_surges(accepted_after_batch(spark, data_dir))
+
+
 # ------------------------------------------------------------ lenient metrics path
 
 
+def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that the window metrics would lose at each watermark delay."""
+    return sequences.watermark_delay_losses(lenient.lenient_validate(publications(spark, data_dir)))
+
+
 def lenient_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return lenient.lenient_parse_columns(lenient.lenient_parse(publications(spark, data_dir)))
 

@@ -1,6 +1,6 @@
-"""Reports on ordered records: offsets that never landed, sold-out periods, and the course of each hold.
+"""Reports on ordered records: offsets that never landed, sold-out periods, losses to late arrival, and the course of each hold.
 
-The first two look at neighbouring rows in a long order. They work on slices of
+The first three look at neighbouring rows in a long order. They work on slices of
 it (see :func:`eventgate.plans.steps.sliced`) and then join the slices' edges, of
 which there is one row for each slice and key.
 """
@@ -85,6 +85,28 @@ def shortage_periods(accepted: DataFrame) -> DataFrame:
     )
 
 
+def watermark_delay_losses(lenient: DataFrame) -> DataFrame:
+    """How many events each watermark delay would lose, in whole minutes.
+
+    A row needs a delay longer than it lies behind the latest event time that
+    arrived before it; an event needs the least delay of its rows. ``lost`` counts the
+    events that need more than ``delay_minutes``, if every row came as a batch of its own.
+    """
+    order = ["timestamp", *C.COORDINATES]
+    valid = lenient.filter("valid").select(*order, "eventId", F.unix_micros("occurredAt").alias("at"))
+    rows = sliced(valid, order, "arrivals")
+    earlier = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    edges = rows.groupBy("slice").agg(F.max("at").alias("latest"))
+    edges = edges.select("slice", F.max("latest").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)).alias("latest_before"))
+    late = rows.withColumn("latest", F.max("at").over(earlier)).join(F.broadcast(edges), "slice")
+    behind = F.greatest("latest", "latest_before") - F.col("at")
+    needed = F.when(behind >= 0, F.floor(behind / F.lit(60_000_000).cast("decimal(10,0)")) + 1).otherwise(0).cast("long")
+    events = late.groupBy("eventId").agg(F.min(needed).alias("delay_minutes"))
+    counts = events.groupBy("delay_minutes").agg(F.count(F.lit(1)).alias("events"))
+    longer = Window.orderBy(F.desc("delay_minutes")).rowsBetween(Window.unboundedPreceding, -1)  # one row for each minute in use
+    return counts.withColumn("lost", F.coalesce(F.sum("events").over(longer), F.lit(0)).cast("long"))
+
+
 def hold_lifecycle(accepted: DataFrame) -> DataFrame:
     """Each hold's creation, latest event, and flags for sequences that make no sense.
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
 from eventgate import contract as C
 from eventgate import jobs
 from eventgate.operators.inventory import field_inventory
-from eventgate.operators.sequences import hold_lifecycle, landing_gaps, shortage_periods
+from eventgate.operators.lenient import lenient_validate
+from eventgate.operators.sequences import hold_lifecycle, landing_gaps, shortage_periods, watermark_delay_losses
+from eventgate.operators.surges import demand_surges
 
 from conftest import BROKER_TIME, data_dir, raw_frame, raw_row
 
@@ -102,6 +106,62 @@ def test_course_of_each_hold(spark):
     }
 
 
+def plain_surges(rows):
+    counts = defaultdict(Counter)
+    for r in rows:
+        if r.eventType in (C.HOLD_CREATED, C.REJECTED):
+            counts[r.resourceId][int(r.occurredAt.replace(tzinfo=dt.timezone.utc).timestamp()) // 300] += 1
+    found = set()
+    for resource, windows in counts.items():
+        for at, n in windows.items():
+            before = [windows.get(at - k, 0) for k in range(1, 289)]
+            usual = Fraction(sum(before), 288)
+            variance = sum((k - usual) ** 2 for k in before) / 288
+            if at - min(windows) >= 288 and n >= 2 and n > usual and (n - usual) ** 2 > 9 * variance:
+                found.add((resource, at * 300, n, round(float(usual), 9), round(float(variance) ** 0.5, 9)))
+    return found
+
+
+def surge_rows(frame):
+    return {(r.resourceId, r.at, r.requests, round(r.usual, 9), round(r.deviation, 9)) for r in frame.selectExpr("*", "unix_seconds(window_start) AS at").collect()}
+
+
+def test_surges_equal_a_count_over_all_windows(spark):
+    """Made-up requests over three days; one resource has a window exactly on its limit."""
+    chance = random.Random(11)
+    start = dt.datetime(2026, 9, 20)
+    kinds = [C.HOLD_CREATED, C.REJECTED, C.CONFIRMED]
+    rows = [(f"r{chance.randrange(4)}", chance.choice(kinds), start + dt.timedelta(minutes=chance.randrange(3 * 1440))) for _ in range(2500)]
+    rows += [("r1", C.REJECTED, start + dt.timedelta(days=2, seconds=k)) for k in range(9)]
+    # 144 windows with two requests and 144 without: usual 1, deviation 1, limit 4.
+    rows += [("even", C.REJECTED, start + dt.timedelta(minutes=10 * k)) for k in range(145) for _ in range(2 if k < 144 else 4)]
+    rows += [("over", C.REJECTED, start + dt.timedelta(minutes=10 * k)) for k in range(145) for _ in range(2 if k < 144 else 5)]
+    accepted = spark.createDataFrame(rows, "resourceId string, eventType string, occurredAt timestamp")
+    found = surge_rows(demand_surges(accepted))
+    assert found == plain_surges(accepted.collect())
+    assert {"r1", "over"} <= {row[0] for row in found} and "even" not in {row[0] for row in found}
+
+
+def test_surges_after_acceptance(spark):
+    accepted = jobs.accepted_after_batch(spark, data_dir("sf0.001"))
+    assert surge_rows(demand_surges(accepted)) == plain_surges(accepted.collect())
+
+
+@pytest.mark.parametrize("scale", DATA)
+def test_losses_equal_a_walk_over_the_arrivals(spark, scale):
+    checked = lenient_validate(jobs.publications(spark, data_dir(scale)))
+    rows = checked.filter("valid").selectExpr("timestamp", *C.COORDINATES, "eventId", "unix_micros(occurredAt) AS at").collect()
+    latest, needs = None, {}
+    for r in sorted(rows, key=lambda r: (r.timestamp is not None, r.timestamp or dt.datetime.min, r.topic, r.partition, r.offset)):
+        delay = 0 if latest is None or latest < r.at else (latest - r.at) // 60_000_000 + 1
+        needs[r.eventId] = min(delay, needs.get(r.eventId, delay))
+        latest = r.at if latest is None else max(latest, r.at)
+    counts = Counter(needs.values())
+    expected = {(delay, n, sum(m for other, m in counts.items() if other > delay)) for delay, n in counts.items()}
+    found = [tuple(r) for r in watermark_delay_losses(checked).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 JSON_TYPES = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null", int: "number", float: "number"}
 
 
