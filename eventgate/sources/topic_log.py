@@ -45,7 +45,23 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).select(*records.columns)
 
 
+def before_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records that :func:`from_positions` leaves out."""
+    starts = positions.groupBy("topic", "partition").agg(F.min("end_offset").alias("_start"))
+    joined = records.join(F.broadcast(starts), ["topic", "partition"])
+    return joined.filter(F.col("offset") < F.col("_start")).select(*records.columns)
+
+
 def topic_log_stream(spark: SparkSession, log_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Records published after the first start with this checkpoint, as a stream with the broker record schema."""
     positions = first_positions(spark, log_path, checkpoint_path)
     return from_positions(record_log_stream(spark, log_path, max_files_per_trigger), positions)
+
+
+def skipped_log_stream(spark: SparkSession, log_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records published before the first start with this checkpoint, which is only read, as a stream."""
+    path = f"{checkpoint_path}/{POSITIONS}"
+    if not is_committed(spark, path):
+        raise RuntimeError(f"No query has started with the checkpoint {checkpoint_path} yet, so nothing was skipped")
+    positions = spark.read.schema(_POSITION_SCHEMA).parquet(path)
+    return before_positions(record_log_stream(spark, log_path, max_files_per_trigger), positions)

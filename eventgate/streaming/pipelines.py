@@ -91,11 +91,13 @@ def start_event_acceptance(
     trigger: dict | None = None,
     stored_as: TableFormat = PARQUET,
     before_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Stream the raw table into the accepted-events and quarantine tables.
 
     Refuses to start when the raw table has no commit yet. ``before_batch`` gets
-    each batch's number before anything is written; if it raises, the batch fails.
+    each batch's number before anything is written, ``after_batch`` once both tables
+    hold the batch. If either raises, the batch fails and the next start repeats it.
     """
     source = raw_table_stream(spark, raw_path, max_files_per_trigger, stored_as)
 
@@ -103,6 +105,8 @@ def start_event_acceptance(
         if before_batch is not None:
             before_batch(batch_id)
         process_batch(batch, accepted_path, quarantine_path, stored_as=stored_as)
+        if after_batch is not None:
+            after_batch(batch_id)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     return _with_trigger(writer, trigger).start()
@@ -119,6 +123,7 @@ def run_event_acceptance(
     trigger: dict | None = None,
     stored_as: TableFormat = PARQUET,
     before_batch: Callable[[int], None] | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> None:
     """Run acceptance until its query stops; log and re-raise a failure.
 
@@ -127,7 +132,8 @@ def run_event_acceptance(
     """
     query = start_event_acceptance(
         spark, raw_path, accepted_path, quarantine_path, checkpoint_path,
-        max_files_per_trigger=max_files_per_trigger, trigger=trigger, stored_as=stored_as, before_batch=before_batch,
+        max_files_per_trigger=max_files_per_trigger, trigger=trigger, stored_as=stored_as,
+        before_batch=before_batch, after_batch=after_batch,
     )
     supervise([query])
 
