@@ -4,7 +4,8 @@
 result under the shared checkpoint location; classification and the history
 lookup then read that staged table (only the columns each step needs). The
 history is pruned to the batch's event ids with a broadcast semi-join when the
-measured size of the ids is under a limit, and joined in full otherwise. The
+measured size of the ids is under a limit, and joined in full otherwise; a table
+stored in key folders is read only where the batch's ids can be. The
 classified rows are staged too (cutting the lineage, so both writes see the
 same classification even though the first write changes the history the
 plan was built on), and their two parts are inserted with insert-only merges keyed by ``eventId``
@@ -77,7 +78,8 @@ def process_batch(
     folder = scratch_dir(spark, "acceptance-batch")
     try:
         validated = _stage_table(strict_validate(batch), f"{folder}/validated")
-        history = batch_history(history_scan(spark, accepted_path, stored_as), validated)
+        ids = validated.filter(F.col("valid")).select("eventId")
+        history = batch_history(history_scan(spark, accepted_path, stored_as, ids), validated)
         classified = classify(validated, history, keep=lambda reference: _stage_table(reference, f"{folder}/reference"))
         # Classified once; both outputs are read from the result.
         classified = _stage_table(classified.filter(F.col("disposition") != C.REPEAT), f"{folder}/classified")

@@ -13,10 +13,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from eventgate import contract as C
 from eventgate.plans.steps import broadcast_if_small
@@ -35,13 +36,24 @@ _NO_TABLE_CONDITIONS = (
 ACCEPTED_HISTORY_SQL = "SELECT eventId, canonical_json FROM accepted_events"
 
 
+KEY_FOLDER = "key_folder"
+
+
 @dataclass(frozen=True)
 class TableFormat:
-    """How tables are stored: Spark's name of the format, and options for reading and writing."""
+    """How tables are stored: Spark's name of the format, and options for reading and writing.
+
+    With ``key_folders``, insert-only tables keep their rows in that many folders,
+    chosen by a hash of the first key, so that a small batch reads only the folders
+    that can hold its keys. Choose the number when a table is created (some
+    hundred for large tables) and keep it: another number would look in the wrong
+    folders. Formats with merges of their own ignore it.
+    """
 
     name: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    key_folders: int = 0
 
     @property
     def merges(self) -> bool:
@@ -56,6 +68,29 @@ class TableFormat:
     def append(self, rows: DataFrame, path: str) -> None:
         rows.write.format(self.name).options(**self.write_options).mode("append").save(path)
 
+    @property
+    def in_folders(self) -> bool:
+        return self.key_folders > 0 and not self.merges
+
+    def _folder_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.key_folders)).cast("int")
+
+    def append_keyed(self, rows: DataFrame, path: str, key: str) -> None:
+        """Append rows of an insert-only table, each to its key's folder if the table has folders."""
+        if not self.in_folders:
+            return self.append(rows, path)
+        # Rebalancing gathers each folder's rows in few files, and splits folders that got very many.
+        placed = rows.withColumn(KEY_FOLDER, self._folder_of(key)).hint("rebalance", KEY_FOLDER)
+        placed.write.partitionBy(KEY_FOLDER).format(self.name).options(**self.write_options).mode("append").save(path)
+
+    def load_for_keys(self, spark: SparkSession, path: str, schema: StructType, keys: DataFrame) -> DataFrame:
+        """The stored rows that may have one of the values in the first column of ``keys``."""
+        if not self.in_folders:
+            return self.load(spark.read, path, schema)
+        wanted = [row[0] for row in keys.select(self._folder_of(keys.columns[0])).distinct().collect()]  # at most key_folders numbers
+        table = self.load(spark.read, path, StructType([*schema.fields, StructField(KEY_FOLDER, IntegerType())]))
+        return table.filter(F.col(KEY_FOLDER).isin(wanted)).select(*schema.names)
+
 
 PARQUET = TableFormat()
 
@@ -88,14 +123,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, stored_as: Ta
     return stored_as.load(spark.read, path, schema)
 
 
-def history_scan(spark: SparkSession, accepted_path: str, stored_as: TableFormat = PARQUET) -> DataFrame:
+def history_scan(spark: SparkSession, accepted_path: str, stored_as: TableFormat = PARQUET, ids: DataFrame | None = None) -> DataFrame:
     """``eventId`` and ``canonical_json`` of every accepted event; empty when there is no table.
 
-    Only the two columns are read from the files.
+    Only the two columns are read from the files. With ``ids``, events of other
+    ids may be left out: those in folders that can't hold any of the ids.
     """
-    table = read_table(spark, accepted_path, C.ACCEPTED_SCHEMA, stored_as)
-    if table is None:
+    if not is_committed(spark, accepted_path, stored_as):
         return spark.createDataFrame([], "eventId string, canonical_json string")
+    if ids is None:
+        table = stored_as.load(spark.read, accepted_path, C.ACCEPTED_SCHEMA)
+    else:
+        table = stored_as.load_for_keys(spark, accepted_path, C.ACCEPTED_SCHEMA, ids)
     return table.select("eventId", "canonical_json")
 
 
@@ -121,19 +160,19 @@ def insert_only_merge(source: DataFrame, path: str, keys: Sequence[str], columns
     rows = source.select(*columns)
     if rows.isEmpty():
         return False
-    target = read_table(spark, path, StructType([rows.schema[c] for c in columns]), stored_as)
-    if target is not None and stored_as.merges:
+    exists = is_committed(spark, path, stored_as)
+    if exists and stored_as.merges:
         spark.sql(merge_statement(path, keys), rows=rows)
         return True
-    if target is not None:
-        stored_keys = target.select(*keys)
+    if exists:
+        stored_keys = stored_as.load_for_keys(spark, path, StructType([rows.schema[key] for key in keys]), rows.select(*keys))
         new_keys = broadcast_if_small(rows.select(*keys).distinct())
         if new_keys is not None:
             stored_keys = stored_keys.join(new_keys, list(keys), "left_semi")
         rows = rows.join(stored_keys, list(keys), "left_anti").select(*columns)
         if rows.isEmpty():
             return False
-    stored_as.append(rows, path)
+    stored_as.append_keyed(rows, path, keys[0])
     return True
 
 

@@ -9,7 +9,7 @@ import pytest
 from conftest import HOLD, envelope, raw_frame, raw_row
 from eventgate import contract as C
 from eventgate.plans.acceptance import process_batch
-from eventgate.sources.tables import history_scan, insert_only_merge, is_committed
+from eventgate.sources.tables import TableFormat, history_scan, insert_only_merge, is_committed, read_table
 
 
 class Boom(RuntimeError):
@@ -97,3 +97,22 @@ def test_history_scan_reads_two_columns_and_tolerates_absence(spark, workdir):
     scan = history_scan(spark, accepted)
     assert scan.columns == ["eventId", "canonical_json"]
     assert "ReadSchema: struct<eventId:string,canonical_json:string>" in scan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_small_batch_reads_only_the_folders_of_its_ids(spark, workdir):
+    in_folders = TableFormat(key_folders=16)
+    accepted, quarantine = os.path.join(workdir, "accepted"), os.path.join(workdir, "quarantine")
+    plain_accepted, plain_quarantine, plain = _tables(spark, os.path.join(workdir, "plain"))
+    ids = [f"{k:08}-7425-40de-944b-e07fc1f90ae7" for k in range(60)]
+    many = raw_frame(spark, [raw_row(envelope(eventId=i), offset=k) for k, i in enumerate(ids)])
+    again = raw_frame(spark, [raw_row(envelope(eventId=ids[7]), offset=100), raw_row(envelope(eventId=ids[8], holderRef="other"), offset=101)])
+    for batch in (many, again, _batch(spark), again):
+        process_batch(batch, accepted, quarantine, stored_as=in_folders)
+        process_batch(batch, plain_accepted, plain_quarantine)
+    read = lambda path, schema: sorted(read_table(spark, path, schema, in_folders).collect())
+    assert (read(accepted, C.ACCEPTED_SCHEMA), read(quarantine, C.QUARANTINE_SCHEMA)) == plain()
+
+    history = history_scan(spark, accepted, in_folders, spark.createDataFrame([(ids[7],)], "eventId string"))
+    opened = {os.path.basename(os.path.dirname(r[0])) for r in history.select("_metadata.file_path").distinct().collect()}
+    assert len(opened) == 1 and ids[7] in {r.eventId for r in history.collect()}
+    assert "PartitionFilters: [isnotnull(key_folder" in history._jdf.queryExecution().executedPlan().toString()
