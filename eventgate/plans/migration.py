@@ -20,17 +20,20 @@ def table_fingerprint(table: DataFrame) -> tuple:
     return tuple(table.agg(F.count(F.lit(1)), *sums).first())
 
 
-def copy_table(spark: SparkSession, source: str, target: str, schema: StructType, stored_as: TableFormat, copy_as: TableFormat) -> int:
+def copy_table(
+    spark: SparkSession, source: str, target: str, schema: StructType, stored_as: TableFormat, copy_as: TableFormat, files: int | None = None
+) -> int:
     """Copy a table to a new place and format; returns its rows, or fails if the copy holds other rows.
 
-    A table that does not exist yet has nothing to copy.
+    ``files`` is the most files that the copy may have. A table that does not
+    exist yet has nothing to copy.
     """
     if is_committed(spark, target, copy_as):
         raise RuntimeError(f"{target} already holds a table; tables are copied to new places only")
     table = read_table(spark, source, schema, stored_as)
     if table is None:
         return 0
-    copy_as.append(table, target)
+    copy_as.append(table.coalesce(files) if files else table, target)
     original, copied = table_fingerprint(table), table_fingerprint(copy_as.load(spark.read, target, schema))
     if original != copied:
         raise RuntimeError(f"the copy of {source} at {target} holds other rows: {copied} instead of {original}")

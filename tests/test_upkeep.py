@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 
 from eventgate import contract as C
 from eventgate.plans import backfill as B
 from eventgate.plans.alerts import append_overdue_alerts
+from eventgate.plans.compaction import Compaction, compact_table, moved_stream_path
 from eventgate.plans.daily_report import daily_report, read_daily_report, update_daily_report
+from eventgate.sources.raw import raw_table_stream
 from eventgate.sources.topic_log import topic_log_stream
 from eventgate.streaming import pipelines as P
 from eventgate.streaming.shared_landing import SHARED_PARQUET, land_batch, start_shared_landing
@@ -117,3 +120,24 @@ def test_backfill_finishes_after_a_failure_and_repeats_nothing(spark, workdir, m
     assert backfilled() == expected and tables() == after
     with pytest.raises(RuntimeError, match="nothing was skipped"):
         B.backfill_skipped_records(spark, log, f"{workdir}/other", raw, accepted, quarantine, acceptance, progress)
+
+
+def test_a_stream_carries_on_after_compaction(spark, workdir):
+    raw, new = f"{workdir}/raw", f"{workdir}/new"
+    land = lambda path, *offsets: raw_frame(spark, [raw_row("{}", offset=k) for k in offsets]).coalesce(1).write.mode("append").parquet(path)
+
+    def streamed(path):
+        """Offsets that a stream with one checkpoint has delivered so far."""
+        query = raw_table_stream(spark, path).writeStream.format("parquet").option("checkpointLocation", f"{workdir}/checkpoint")
+        query.trigger(**NOW).start(f"{workdir}/sink").awaitTermination()
+        return sorted(r.offset for r in spark.read.schema(C.RAW_SCHEMA).parquet(f"{workdir}/sink").collect())
+
+    land(raw, 1, 1), land(raw, 2), land(raw, 3)
+    assert streamed(raw) == [1, 1, 2, 3]
+    assert compact_table(spark, raw, new, C.RAW_SCHEMA, streamed=True) == Compaction(new, 4, 4, 3, 1)
+    assert compact_table(spark, new, f"{workdir}/newer", C.RAW_SCHEMA, streamed=True) == Compaction(new, 4, 4, 1, 1)
+    land(new, 4)
+    assert streamed(moved_stream_path(new)) == [1, 1, 2, 3, 4]
+    assert sorted(r.offset for r in SHARED_PARQUET.load(spark.read, new, C.RAW_SCHEMA).collect()) == [1, 1, 2, 3, 4]
+    size = sum(f.stat().st_size for f in Path(raw).glob("part-*"))
+    assert compact_table(spark, raw, f"{workdir}/halves", C.RAW_SCHEMA, target_bytes=size // 2 + 100).files_after == 2
