@@ -77,6 +77,46 @@ def first_publications(valid: DataFrame) -> DataFrame:
     )
 
 
+def content_digest(canonical_json: Column) -> Column:
+    """Half of the content's SHA-256: 16 bytes that stand for the text where it is only compared."""
+    return F.unhex(F.substring(F.sha2(canonical_json, 256), 1, 32))
+
+
+def first_or_disputed(valid: DataFrame, history: DataFrame) -> DataFrame:
+    """Event ids that matter for the tables: unseen ones, and ``disputed`` ones with more than one content.
+
+    Both inputs hold digests as ``canonical_json``. Each id comes with its first
+    publication and, in ``content``, what its publications are compared with:
+    the stored content or else the first one. Ids whose publications all
+    repeat stored content are left out.
+    """
+    ids = valid.groupBy("eventId").agg(
+        F.min(_order_key()).alias("first"), F.min("canonical_json").alias("lowest"), F.max("canonical_json").alias("highest")
+    )
+    stored = history_ids(history)
+    content = F.coalesce(F.col("_stored_json"), F.col("first.canonical_json"))
+    return (
+        ids.join(stored, ids["eventId"] == stored["_h_eventId"], "left")
+        .select(
+            "eventId",
+            *[F.col(f"first.{name}").alias(f"first_{name}") for name in _COORDS],
+            F.col("_stored_json").isNull().alias("unseen"),
+            content.alias("content"),
+            ((F.col("lowest") != content) | (F.col("highest") != content)).alias("disputed"),
+        )
+        .filter(F.col("unseen") | F.col("disputed"))
+    )
+
+
+def conflicting(valid: DataFrame, disputed: DataFrame) -> DataFrame:
+    """Coordinates and id of each publication that differs from the ``content`` of its disputed id."""
+    is_first = F.col("unseen")
+    for name in _COORDS:
+        is_first = is_first & (F.col(name) == F.col(f"first_{name}"))
+    joined = valid.join(disputed, "eventId")
+    return joined.filter((F.col("canonical_json") != F.col("content")) & ~is_first).select(*_COORDS, "eventId")
+
+
 def classify(
     validated: DataFrame, history: DataFrame | None, keep: Callable[[DataFrame], DataFrame] = lambda reference: reference
 ) -> DataFrame:

@@ -1,14 +1,15 @@
 """The durable acceptance batch: validate, classify, insert accepted rows, then quarantine rows.
 
-``process_batch`` is safe to repeat. It validates the batch once and stages the
-result under the shared checkpoint location; classification and the history
-lookup then read that staged table (only the columns each step needs). The
-history is pruned to the batch's event ids with a broadcast semi-join when the
-measured size of the ids is under a limit, and joined in full otherwise; a table
-stored in key folders is read only where the batch's ids can be. The
-classified rows are staged too (cutting the lineage, so both writes see the
-same classification even though the first write changes the history the
-plan was built on), and their two parts are inserted with insert-only merges keyed by ``eventId``
+``process_batch`` is safe to repeat. It validates the batch and stages one short
+row for each record under the shared checkpoint location: its coordinates, event id, reason and
+a digest of its content. Classification and the history lookup work on these
+rows only. The history is pruned to the batch's event ids with a broadcast
+semi-join when the ids are few, and joined in full otherwise; a table
+stored in key folders is read only where the batch's ids can be. The decisions
+are staged too, so both writes see the same classification even though the
+first write changes the history it was built on. Records are then fetched
+from the batch by their coordinates, and only those that a table lacks: a
+repeated batch moves no text at all. Both parts are inserted with insert-only merges keyed by ``eventId``
 and by ``quarantine_key``. If a run fails between the two writes, a retry finds
 the accepted rows in history: their in-batch conflicts become history
 conflicts with the same key and reason, and nothing else changes. A retry
@@ -24,9 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate import contract as C
-from eventgate.operators.classify import classify, new_quarantine, newly_accepted
+from eventgate.functions.text import coordinate_key
+from eventgate.operators.classify import (
+    accepted_rows, classify, conflicting, content_digest, first_or_disputed, new_quarantine, newly_accepted, quarantine_shape,
+)
 from eventgate.operators.strict import strict_validate
-from eventgate.plans.steps import BROADCAST_MAX_BYTES, broadcast_if_small
+from eventgate.plans.steps import BROADCAST_MAX_BYTES, broadcast_if_small, stage_table
 from eventgate.session import scratch_dir
 from eventgate.sources.tables import PARQUET, TableFormat, history_scan, insert_only_merge, remove_tree
 
@@ -46,18 +50,47 @@ def classify_batch(batch: DataFrame, history: DataFrame | None) -> tuple[DataFra
 def batch_history(history: DataFrame, validated: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """The part of ``history`` that can matter for this batch.
 
-    The batch's distinct valid ids are measured first; only when they fit under
+    The batch's valid ids are measured first; only when they fit under
     ``max_bytes`` are they broadcast to filter the history on the map side, so
     the history is never shuffled in full for a small batch and the broadcast
     never grows with the data.
     """
-    ids = broadcast_if_small(validated.filter(F.col("valid")).select("eventId").distinct(), max_bytes)
+    ids = broadcast_if_small(validated.filter(F.col("valid")).select("eventId"), max_bytes, distinct=True)
     return history if ids is None else history.join(ids, "eventId", "left_semi")
 
 
-def _stage_table(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def short_rows(batch: DataFrame) -> DataFrame:
+    """What classification needs of each record; ``canonical_json`` holds the content's digest."""
+    return strict_validate(batch).select(
+        *C.COORDINATES, "timestamp", "eventId", content_digest(F.col("canonical_json")).alias("canonical_json"), "valid", "validation_error"
+    )
+
+
+def deciding_ids(records: DataFrame, history: DataFrame) -> DataFrame:
+    """The event ids of ``records`` that the tables may get rows of, compared with history by digest."""
+    stored = history.select("eventId", content_digest(F.col("canonical_json")).alias("canonical_json"))
+    return first_or_disputed(records.filter(F.col("valid")), stored)
+
+
+def accepted_firsts(batch: DataFrame, ids: DataFrame) -> DataFrame:
+    """The accepted row of each id: its first valid publication, fetched from the batch by its coordinates."""
+    coordinates = list(C.COORDINATES)
+    firsts = ids.select(*[F.col(f"first_{name}").alias(name) for name in coordinates])
+    found = batch.join(firsts, coordinates, "left_semi").dropDuplicates(coordinates)
+    return accepted_rows(strict_validate(found.select(*C.RAW_COLUMNS)))
+
+
+def _rejected(records: DataFrame, disputed: DataFrame) -> DataFrame:
+    """Coordinates, event id, reason and quarantine key of each invalid or conflicting record, once."""
+    invalid = records.filter(~F.col("valid")).select(
+        *C.COORDINATES, F.lit(None).cast("string").alias("conflicting_id"), F.col("validation_error").alias("rejection")
+    )
+    conflicts = conflicting(records.filter(F.col("valid")), broadcast_if_small(disputed) or disputed).select(
+        *C.COORDINATES, F.col("eventId").alias("conflicting_id"), F.lit(C.CONFLICT_REASON).alias("rejection")
+    )
+    key = coordinate_key(*[F.col(name) for name in C.COORDINATES])
+    missing = F.raise_error(F.lit("publication without topic, partition or offset")).cast("string")
+    return invalid.unionByName(conflicts).withColumn("quarantine_key", F.coalesce(key, missing)).dropDuplicates(["quarantine_key"])
 
 
 def process_batch(
@@ -70,25 +103,33 @@ def process_batch(
 ) -> BatchOutcome:
     """Validate and classify ``batch`` against the accepted table, then insert both outputs.
 
-    ``after_accepted_write`` runs between the two writes; an exception there
+    ``batch`` is read again for the rows to insert, so it must return the same
+    rows each time, as files and a stream's batches do. ``after_accepted_write``
+    runs between the two writes; an exception there
     propagates and leaves the quarantine write for the retry (used to test
     convergence).
     """
     spark = batch.sparkSession
     folder = scratch_dir(spark, "acceptance-batch")
     try:
-        validated = _stage_table(strict_validate(batch), f"{folder}/validated")
-        ids = validated.filter(F.col("valid")).select("eventId")
-        history = batch_history(history_scan(spark, accepted_path, stored_as, ids), validated)
-        classified = classify(validated, history, keep=lambda reference: _stage_table(reference, f"{folder}/reference"))
-        # Classified once; both outputs are read from the result.
-        classified = _stage_table(classified.filter(F.col("disposition") != C.REPEAT), f"{folder}/classified")
-        staged_accepted, staged_quarantine = newly_accepted(classified), new_quarantine(classified)
-        accepted_written = insert_only_merge(staged_accepted, accepted_path, ["eventId"], C.ACCEPTED_COLUMNS, stored_as)
+        records = stage_table(short_rows(batch), f"{folder}/records")
+        valid_ids = records.filter(F.col("valid")).select("eventId")
+        history = batch_history(history_scan(spark, accepted_path, stored_as, valid_ids), records)
+        ids = stage_table(deciding_ids(records, history), f"{folder}/ids")
+        rejected = stage_table(_rejected(records, ids.filter(F.col("disputed"))), f"{folder}/rejected")
+
+        def quarantined(new: DataFrame) -> DataFrame:
+            found = batch.join(broadcast_if_small(new) or new, list(C.COORDINATES)).dropDuplicates(["quarantine_key"])
+            return quarantine_shape(found, F.col("rejection"), F.col("conflicting_id"))
+
+        accepted_written = insert_only_merge(
+            ids.filter(F.col("unseen")), accepted_path, ["eventId"], C.ACCEPTED_COLUMNS, stored_as,
+            complete=lambda new: accepted_firsts(batch, new),
+        )
         if after_accepted_write is not None:
             after_accepted_write()
         quarantine_written = insert_only_merge(
-            staged_quarantine, quarantine_path, ["quarantine_key"], C.QUARANTINE_COLUMNS, stored_as
+            rejected, quarantine_path, ["quarantine_key"], C.QUARANTINE_COLUMNS, stored_as, complete=quarantined
         )
     finally:
         remove_tree(spark, folder)

@@ -8,7 +8,9 @@ import pytest
 
 from conftest import HOLD, envelope, raw_frame, raw_row
 from eventgate import contract as C
+from eventgate.plans import acceptance
 from eventgate.plans.acceptance import process_batch
+from eventgate.session import checkpoint_root
 from eventgate.sources.tables import TableFormat, history_scan, insert_only_merge, is_committed, read_table
 
 
@@ -61,6 +63,20 @@ def test_repeating_a_batch_changes_nothing(spark, workdir):
     assert state() == first
 
 
+def test_a_batch_stages_no_record_texts(spark, workdir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(acceptance, "remove_tree", lambda spark, folder: kept.append(folder))
+    accepted, quarantine, state = _tables(spark, workdir)
+    # Long random holder texts, made up for the test, that no compression makes short.
+    rows = [raw_row(envelope(eventId=f"{k:08}-7425-40de-944b-e07fc1f90ae7", holderRef=os.urandom(50_000).hex()), offset=k) for k in range(20)]
+    process_batch(raw_frame(spark, rows), accepted, quarantine)
+    assert len(state()[0]) == 20
+    folder = kept[0].removeprefix("file:")
+    assert os.path.isdir(folder) and folder.startswith(checkpoint_root(spark).removeprefix("file:"))
+    size = sum(os.path.getsize(os.path.join(top, name)) for top, _, names in os.walk(folder) for name in names)
+    assert size < 500_000
+
+
 def test_failure_between_writes_converges(spark, workdir):
     clean_dir = os.path.join(workdir, "clean")
     clean_accepted, clean_quarantine, clean_state = _tables(spark, clean_dir)
