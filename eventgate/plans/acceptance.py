@@ -30,7 +30,7 @@ from eventgate.operators.classify import (
     accepted_rows, classify, conflicting, content_digest, first_or_disputed, new_quarantine, newly_accepted, quarantine_shape,
 )
 from eventgate.operators.strict import strict_validate
-from eventgate.plans.steps import BROADCAST_MAX_BYTES, broadcast_if_small, stage_table
+from eventgate.plans.steps import BROADCAST_MAX_BYTES, broadcast_if_small, likely_matches, stage_table
 from eventgate.session import scratch_dir
 from eventgate.sources.tables import PARQUET, TableFormat, history_scan, insert_only_merge, remove_tree
 
@@ -76,16 +76,23 @@ def accepted_firsts(batch: DataFrame, ids: DataFrame) -> DataFrame:
     """The accepted row of each id: its first valid publication, fetched from the batch by its coordinates."""
     coordinates = list(C.COORDINATES)
     firsts = ids.select(*[F.col(f"first_{name}").alias(name) for name in coordinates])
-    found = batch.join(firsts, coordinates, "left_semi").dropDuplicates(coordinates)
+    # An inner join: Spark would move a semi-join ahead of the step that sorts out rows.
+    found = likely_matches(batch, firsts, coordinates).join(firsts, coordinates).dropDuplicates(coordinates)
     return accepted_rows(strict_validate(found.select(*C.RAW_COLUMNS)))
 
 
+def _join_sides(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides for a join on ``on`` that leaves most rows where they are: few keys are broadcast, many sort out rows first."""
+    small = broadcast_if_small(keys)
+    return (rows, small) if small is not None else (likely_matches(rows, keys, on), keys)
+
+
 def _rejected(records: DataFrame, disputed: DataFrame) -> DataFrame:
     """Coordinates, event id, reason and quarantine key of each invalid or conflicting record, once."""
     invalid = records.filter(~F.col("valid")).select(
         *C.COORDINATES, F.lit(None).cast("string").alias("conflicting_id"), F.col("validation_error").alias("rejection")
     )
-    conflicts = conflicting(records.filter(F.col("valid")), broadcast_if_small(disputed) or disputed).select(
+    conflicts = conflicting(*_join_sides(records.filter(F.col("valid")), disputed, ["eventId"])).select(
         *C.COORDINATES, F.col("eventId").alias("conflicting_id"), F.lit(C.CONFLICT_REASON).alias("rejection")
     )
     key = coordinate_key(*[F.col(name) for name in C.COORDINATES])
@@ -119,7 +126,8 @@ def process_batch(
         rejected = stage_table(_rejected(records, ids.filter(F.col("disputed"))), f"{folder}/rejected")
 
         def quarantined(new: DataFrame) -> DataFrame:
-            found = batch.join(broadcast_if_small(new) or new, list(C.COORDINATES)).dropDuplicates(["quarantine_key"])
+            rows, keys = _join_sides(batch, new, list(C.COORDINATES))
+            found = rows.join(keys, list(C.COORDINATES)).dropDuplicates(["quarantine_key"])
             return quarantine_shape(found, F.col("rejection"), F.col("conflicting_id"))
 
         accepted_written = insert_only_merge(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from eventgate.operators import classify as K
 from eventgate.operators.strict import strict_validate
-from eventgate.plans.acceptance import batch_history
+from eventgate.plans.acceptance import accepted_firsts, batch_history
 from eventgate.plans import steps
-from eventgate.plans.steps import spread
+from eventgate.plans.steps import likely_matches, spread
 
 
 def test_filters_on_validity_do_not_inline_the_rule_chain(spark):
@@ -42,3 +42,22 @@ def test_history_pruning_gives_the_same_classification(spark):
     stored_ids = history.select("eventId")
     batch_ids = validated.filter(F.col("valid")).select("eventId").distinct()
     assert pruned.count() == stored_ids.join(batch_ids, "eventId", "left_semi").count()
+
+
+def test_rows_are_sorted_out_before_a_join_and_no_match_is_lost(spark, monkeypatch):
+    rows = spark.range(20_000).select((F.col("id") % 100).cast("string").alias("name"), "id")
+    keys = rows.filter("id % 50 = 0")
+    found = likely_matches(rows, keys, ["name", "id"])
+    assert found.columns == rows.columns
+    assert 400 <= found.count() < 500
+    assert found.join(keys, ["name", "id"]).count() == 400
+    monkeypatch.setattr(steps, "_KEY_MARKS", 64)  # far more keys than marks
+    assert likely_matches(rows, keys, ["name", "id"]).join(keys, ["name", "id"]).count() == 400
+
+
+def test_records_are_sorted_out_before_they_are_moved_to_their_ids(spark):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/publications.parquet")
+    ids = raw.select(*[F.col(name).alias(f"first_{name}") for name in ("topic", "partition", "offset")])
+    plan = accepted_firsts(raw, ids)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 2 and "offset" in joins[0] and "_word" in joins[1]
