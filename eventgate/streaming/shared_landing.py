@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventgate.sources.raw import raw_projection
-from eventgate.sources.tables import TableFormat
+from eventgate.sources.tables import PARQUET, TableFormat
 
 # How such a table is read, as a batch or as a stream.
-SHARED_PARQUET = TableFormat("parquet", read_options={"recursiveFileLookup": "true"})
+SHARED_PARQUET = TableFormat("parquet", read_options={"recursiveFileLookup": "true"}, write_options=PARQUET.write_options)
 
 
 def batch_folder(raw_path: str, writer: str, batch_id: int) -> str:

@@ -10,6 +10,7 @@ from eventgate.operators.strict import strict_validate
 from eventgate.plans.acceptance import accepted_firsts, batch_history
 from eventgate.plans import steps
 from eventgate.plans.steps import likely_matches, spread
+from eventgate.sources.tables import PARQUET
 
 
 def test_filters_on_validity_do_not_inline_the_rule_chain(spark):
@@ -61,3 +62,8 @@ def test_records_are_sorted_out_before_they_are_moved_to_their_ids(spark):
     plan = accepted_firsts(raw, ids)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert len(joins) == 2 and "offset" in joins[0] and "_word" in joins[1]
+
+
+def test_tables_are_compressed_well(spark, workdir):
+    PARQUET.append(spark.range(10), f"{workdir}/table")
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(f"{workdir}/table").inputFiles())
